@@ -1,0 +1,98 @@
+"""Ordered scans split hot groups into chunks; results must not change.
+
+With the hot-group limit lowered to a few rows, the large catalogs and the crawler session
+of the test tables take the chunked path, and every job built on ordered scans must still
+match its reference SQL. Small made-up groups then check ranks, previous values and
+strict running maxima against a direct Python computation, including ties, nulls and a
+group far larger than the rest.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.compare import diff, duck, duck_rows, spark_rows
+from tests.test_jobs_vs_sql import JOBS
+from vitrine.operators.ordered import HOT_GROUP_ROWS_CONF, max_before, rank_within, scan_within
+
+SCAN_JOBS = ["catalog_positions", "site_string_lists", "stack_grid", "selection_history",
+             "tab_switch_counts", "late_clicks", "entry_reach", "project_tabs",
+             "scraper_listing_cards"]
+
+
+@pytest.fixture
+def tiny_hot_limit(spark):
+    spark.conf.set(HOT_GROUP_ROWS_CONF, "7")
+    yield
+    spark.conf.unset(HOT_GROUP_ROWS_CONF)
+
+
+@pytest.mark.parametrize("name", SCAN_JOBS)
+def test_chunked_path_matches_sql(spark, root, tiny_hot_limit, name):
+    job, sql, _ = JOBS[name]
+    base = f"{root}/sf0.01"
+    got = spark_rows(job(spark, base))
+    _, expected = duck_rows(duck(base), sql)
+    assert got == expected, diff(got, expected)
+
+
+def _groups(seed: int):
+    rng = random.Random(seed)
+    rows = []
+    # One group far larger than the rest, a few small ones, and one with a null key.
+    sizes = {"big": 400, "a": 3, "b": 1, "c": 9, None: 5}
+    for g, n in sizes.items():
+        orders = rng.sample(range(10_000), n)
+        for o in orders:
+            value = rng.choice([None, rng.randrange(-3, 6)])
+            arrival = rng.randrange(0, 40)  # deliberately many ties
+            rows.append((g, o, value, arrival))
+    return rows
+
+
+@pytest.mark.parametrize("limit", ["1000000", "10"])
+def test_scans_match_python(spark, limit):
+    rows = _groups(7)
+    df = spark.createDataFrame(rows, "g STRING, o INT, v INT, a BIGINT").repartition(5)
+    spark.conf.set(HOT_GROUP_ROWS_CONF, limit)
+    try:
+        ranked = scan_within(df, ["g"], ["o"], rank=("r", 1), previous=("v", "p", -99)).collect()
+        maxed = max_before(df, ["g"], "a", F.col("o"), "m").collect()
+        only_rank = rank_within(df, ["g"], ["o"], "pos").collect()
+    finally:
+        spark.conf.unset(HOT_GROUP_ROWS_CONF)
+
+    by_group = {}
+    for g, o, v, a in rows:
+        by_group.setdefault(g, []).append((o, v, a))
+    want_rank, want_max, want_pos = {}, {}, {}
+    for g, items in by_group.items():
+        items.sort()
+        for i, (o, v, a) in enumerate(items):
+            want_rank[(g, o)] = (i + 1, items[i - 1][1] if i else -99)
+            want_pos[(g, o)] = i
+            earlier = [oo for oo, _, aa in items if aa < a]
+            want_max[(g, o)] = max(earlier) if earlier else None
+    assert {(r.g, r.o): (r.r, r.p) for r in ranked} == want_rank
+    assert {(r.g, r.o): r.m for r in maxed} == want_max
+    assert {(r.g, r.o): r.pos for r in only_rank} == want_pos
+    assert len(ranked) == len(rows) and len(maxed) == len(rows)
+
+
+def test_struct_running_max_with_timestamps(spark):
+    base = dt.datetime(2026, 3, 1)
+    rows = [(1, i, base + dt.timedelta(seconds=(i * 7) % 13), i % 4) for i in range(60)]
+    df = spark.createDataFrame(rows, "s BIGINT, e BIGINT, ts TIMESTAMP, a BIGINT")
+    spark.conf.set(HOT_GROUP_ROWS_CONF, "5")
+    try:
+        got = {r.e: (r.m.e if r.m else None)
+               for r in max_before(df, ["s"], "a", F.struct("ts", "e"), "m").collect()}
+    finally:
+        spark.conf.unset(HOT_GROUP_ROWS_CONF)
+    for s, e, ts, a in rows:
+        earlier = [(t2, e2) for _, e2, t2, a2 in rows if a2 < a]
+        assert got[e] == (max(earlier)[1] if earlier else None)
