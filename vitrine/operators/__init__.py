@@ -16,6 +16,7 @@ from vitrine.operators.entries import (
     explode_ordered,
     item_at,
     positioned_entries,
+    positioned_wide_entries,
     project_fields,
     with_position,
 )
@@ -25,5 +26,5 @@ __all__ = [
     "ENTRY_ORDER", "EVENT_ORDER", "clicked_session_positions", "counting_clicks",
     "distinct_entries", "distinct_events", "event_arrivals", "explode_named_lists",
     "explode_ordered", "item_at", "latest_click_struct", "latest_clicks", "max_before",
-    "positioned_entries", "project_fields", "rank_within", "scan_within", "with_position",
+    "positioned_entries", "positioned_wide_entries", "project_fields", "rank_within", "scan_within", "with_position",
 ]

@@ -36,6 +36,17 @@ def positioned_entries(df: DataFrame, columns: Sequence[str],
     return with_position(distinct_entries(df, keep), partition_by)
 
 
+def positioned_wide_entries(df: DataFrame, columns: Sequence[str],
+                            partition_by: Sequence[str] = ("catalog_id",)) -> DataFrame:
+    """Like ``positioned_entries`` for tables with wide columns (long text, lists).
+
+    Positions are ranked on the narrow keys only; the wide columns are joined back by
+    ``entry_id`` from the deduplicated rows, whose shuffle on ``entry_id`` the join reuses,
+    so wide rows cross the network once instead of once per step."""
+    keys = positioned_entries(df, [], partition_by).select("entry_id", *partition_by, "pos")
+    return keys.join(distinct_entries(df, ["entry_id", *columns]), "entry_id")
+
+
 def project_fields(catalog: DataFrame, *cols: str) -> DataFrame:
     """Chosen fields of every entry, with its catalog and position."""
     return catalog.select("catalog_id", "pos", *cols)

@@ -21,17 +21,22 @@ from vitrine.sources.tables import read_table
 _PROJECTS_PRELUDE = f"{CLICK_SELECTION_PRELUDE},\n{entries_cte('showcase_projects')}"
 
 
-def _open_entry(selection: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each visit beside the entry at its selected position (left join, so every visit
-    stays). Both sides are keyed by (catalog_id, pos); the entry side is unique on it."""
-    return (selection.withColumnRenamed("selected_pos", "pos")
-            .join(entries, ["catalog_id", "pos"], "left"))
+def _open_entry(selection: DataFrame, projects: DataFrame, fields: list[str]) -> DataFrame:
+    """Each visit beside the entry at its selected position, with the entry's ``fields``
+    (left joins, so every visit stays; without an entry the fields are null).
+
+    Positions are computed on narrow keys and resolved to an ``entry_id`` first; the
+    entry's fields are then joined by ``entry_id`` from the deduplicated table, whose
+    shuffle on ``entry_id`` the join reuses. Wide project rows are thus shuffled once."""
+    keys = positioned_entries(projects, []).select("catalog_id", "pos", "entry_id")
+    resolved = (selection.withColumnRenamed("selected_pos", "pos")
+                .join(keys, ["catalog_id", "pos"], "left"))
+    return resolved.join(distinct_entries(projects, ["entry_id", *fields]), "entry_id", "left")
 
 
 def selected_detail(visits: DataFrame, clicks: DataFrame, projects: DataFrame) -> DataFrame:
     """Per visit: selected position, its entry's id and title, highlights on one line."""
-    entries = positioned_entries(projects, ["title", "highlights"])
-    return (_open_entry(visit_selection(visits, clicks), entries)
+    return (_open_entry(visit_selection(visits, clicks), projects, ["title", "highlights"])
             .select("session_id", "pos", "entry_id", "title",
                     join_list("highlights").alias("tag_line")))
 
@@ -55,9 +60,8 @@ _PANEL_FIELDS = ["eyebrow", "title", "summary", "metric", "accent", "highlights"
 
 def open_panel(visits: DataFrame, clicks: DataFrame, projects: DataFrame) -> DataFrame:
     """Every field of each visit's open project, lists in order, plus its mock-up kind."""
-    entries = positioned_entries(projects, _PANEL_FIELDS)
     found = F.col("entry_id").isNotNull()
-    return (_open_entry(visit_selection(visits, clicks), entries)
+    return (_open_entry(visit_selection(visits, clicks), projects, _PANEL_FIELDS)
             .select("session_id", F.col("pos").alias("selected_pos"), "entry_id",
                     "eyebrow", "title", "summary", "metric", "accent",
                     join_list("highlights").alias("highlights_line"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.entries import positioned_entries
+from vitrine.operators.entries import positioned_entries, positioned_wide_entries
 from vitrine.session import shared_dir
 from vitrine.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def site_documents(projects: DataFrame, stack: DataFrame, experiences: DataFrame
     paged. Every section aggregate is keyed and partitioned by (catalog_id, page), so the
     full outer joins that line them up need no further shuffle of the sections."""
     sections = [
-        _section_pages(positioned_entries(projects, PROJECT_FIELDS), PROJECT_FIELDS,
+        _section_pages(positioned_wide_entries(projects, PROJECT_FIELDS), PROJECT_FIELDS,
                        "projects", page_size),
         _section_pages(positioned_entries(stack, STACK_FIELDS), STACK_FIELDS, "stack", page_size),
         _section_pages(positioned_entries(experiences, EXPERIENCE_FIELDS), EXPERIENCE_FIELDS,
