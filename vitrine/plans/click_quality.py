@@ -71,15 +71,22 @@ FROM tab_clicks GROUP BY event_id HAVING count(*) >= 2"""
 
 def unusable(clicks: DataFrame, visits: DataFrame) -> DataFrame:
     """Events that cannot move any visit's selection, with the first reason that applies:
-    no session, a session that names no visit, or no position."""
+    no session, a session that names no visit, or no position.
+
+    Unknown sessions are found on the distinct session ids (map-side collapsed, so a
+    crawler session is one row per task) and only they are joined back to the events.
+    Busy sessions are known ones, so the side joined back holds no hot key and is
+    usually small enough for adaptive execution to broadcast."""
     events = distinct_events(clicks, ("event_id", "session_id", "pos"))
-    known = visits.select("session_id", F.lit(True).alias("_known"))
+    sessions = events.where(F.col("session_id").isNotNull()).select("session_id").distinct()
+    unknown = (sessions.join(visits.select("session_id"), "session_id", "left_anti")
+               .withColumn("_unknown", F.lit(True)))
     reason = first_problem([
         (F.col("session_id").isNull(), "null_session"),
-        (F.col("_known").isNull(), "unknown_session"),
+        (F.col("_unknown").isNotNull(), "unknown_session"),
         (F.col("pos").isNull(), "null_pos"),
     ])
-    return (events.join(known, "session_id", "left")
+    return (events.join(unknown, "session_id", "left")
             .select("event_id", "session_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
@@ -121,14 +128,22 @@ def known_sites(projects: DataFrame, stack: DataFrame, experiences: DataFrame,
 
 
 def visits_without_site(visits: DataFrame, sites: DataFrame) -> DataFrame:
-    """Visits whose site is null, unknown to every catalog, or has no projects."""
-    reason = first_problem([
-        (F.col("catalog_id").isNull(), "null_catalog"),
+    """Visits whose site is null, unknown to every catalog, or has no projects.
+
+    The reason is settled per distinct site id first (one row per site), and only the
+    problem sites are joined back to the visits: popular sites are real ones, so the
+    joined-back side holds no hot key."""
+    visited = visits.where(F.col("catalog_id").isNotNull()).select("catalog_id").distinct()
+    site_reason = first_problem([
         (F.col("has_projects").isNull(), "unknown_catalog"),
         (~F.col("has_projects"), "no_projects"),
     ])
+    problems = (visited.join(sites, "catalog_id", "left")
+                .select("catalog_id", site_reason.alias("_site_reason"))
+                .where(F.col("_site_reason").isNotNull()))
+    reason = F.when(F.col("catalog_id").isNull(), F.lit("null_catalog")).otherwise(F.col("_site_reason"))
     return (visits.select("session_id", "catalog_id")
-            .join(sites, "catalog_id", "left")
+            .join(problems, "catalog_id", "left")
             .select("session_id", "catalog_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 

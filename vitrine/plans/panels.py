@@ -142,16 +142,25 @@ def catalog_sizes(projects: DataFrame) -> DataFrame:
 
 
 def selections_without_entry(visits: DataFrame, clicks: DataFrame, projects: DataFrame) -> DataFrame:
-    """Visits whose selected position names no entry, with the reason."""
+    """Visits whose selected position names no entry, with the reason.
+
+    Validity depends only on (catalog_id, selected_pos), so it is settled on the distinct
+    pairs first and only the invalid pairs are joined back to the visits. The busiest pair,
+    position 0 of a popular site, is valid and never on the joined-back side."""
+    selection = visit_selection(visits, clicks)
     pos = F.col("selected_pos")
     size = F.coalesce(F.col("catalog_size"), F.lit(0)).cast("long")
-    return (visit_selection(visits, clicks)
-            .join(catalog_sizes(projects), "catalog_id", "left")
-            .withColumn("catalog_size", size)
-            .where((pos < 0) | (pos >= F.col("catalog_size")))
-            .withColumn("reason",
-                        F.when(F.col("catalog_size") == 0, "no_entries")
-                         .when(pos < 0, "negative").otherwise("past_end"))
+    invalid = (selection.select("catalog_id", "selected_pos").distinct()
+               .join(catalog_sizes(projects), "catalog_id", "left")
+               .withColumn("catalog_size", size)
+               .where((pos < 0) | (pos >= F.col("catalog_size")))
+               .withColumn("reason",
+                           F.when(F.col("catalog_size") == 0, "no_entries")
+                            .when(pos < 0, "negative").otherwise("past_end"))
+               .select(F.col("catalog_id").alias("_catalog"), F.col("selected_pos").alias("_pos"),
+                       "catalog_size", "reason"))
+    matches = F.col("catalog_id").eqNullSafe(F.col("_catalog")) & (F.col("selected_pos") == F.col("_pos"))
+    return (selection.join(invalid, matches)
             .select("session_id", "catalog_id", "selected_pos", "catalog_size", "reason"))
 
 
