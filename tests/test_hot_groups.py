@@ -21,7 +21,7 @@ from vitrine.operators.ordered import HOT_GROUP_ROWS_CONF, max_before, rank_with
 
 SCAN_JOBS = ["catalog_positions", "site_string_lists", "stack_grid", "selection_history",
              "tab_switch_counts", "late_clicks", "entry_reach", "project_tabs",
-             "scraper_listing_cards"]
+             "scraper_listing_cards", "tab_dwell_times"]
 
 
 @pytest.fixture

@@ -18,7 +18,13 @@ from vitrine.functions.columns import (
     position_score,
     score_label,
 )
-from vitrine.operators.entries import distinct_entries, explode_named_lists, positioned_entries
+from vitrine.operators.entries import (
+    distinct_entries,
+    explode_named_lists,
+    item_at,
+    positioned_entries,
+    project_fields,
+)
 from vitrine.plans._sql import entries_cte
 from vitrine.sources.tables import read_table
 
@@ -264,3 +270,41 @@ DUPLICATE_RENDER_KEYS_SQL = f"""WITH {_SECTIONS_SQL}
 SELECT catalog_id, section, render_key, count(*) AS copies
 FROM sections WHERE render_key IS NOT NULL
 GROUP BY catalog_id, section, render_key HAVING count(*) >= 2"""
+
+
+def skill_usage(lists: DataFrame) -> DataFrame:
+    """Per skill chip text (exact, nulls skipped): sites listing it, entries, and the average
+    display position of the chip within the sites' skill lists. The distinct-site count is
+    planned as two aggregates with map-side phases, so a chip that every site lists is
+    not gathered in one task."""
+    skills = numbered_lists(lists.where(F.col("list_name") == "skills"))
+    return (skills.where(F.col("value").isNotNull())
+            .groupBy(F.col("value").alias("skill"))
+            .agg(F.count_distinct("catalog_id").alias("sites"),
+                 F.count(F.lit(1)).alias("entries"),
+                 F.avg("pos").alias("avg_pos")))
+
+
+def skill_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many sites list each skill chip, and how high they place it."""
+    return skill_usage(read_table(spark, base_dir, "showcase_lists"))
+
+
+SKILL_POPULARITY_SQL = f"""WITH {entries_cte("(SELECT * FROM showcase_lists WHERE list_name = 'skills')")}
+SELECT value AS skill, count(DISTINCT catalog_id) AS sites, count(*) AS entries, avg(pos) AS avg_pos
+FROM entries WHERE value IS NOT NULL GROUP BY value"""
+
+
+def entries_at(projects: DataFrame, pos: int = 1) -> DataFrame:
+    """Every site's project entry at position ``pos``; no row for a shorter site."""
+    return project_fields(item_at(positioned_entries(projects, ["title"]), pos),
+                          "entry_id", "title")
+
+
+def entry_at_position(spark: SparkSession, base_dir: str, pos: int = 1) -> DataFrame:
+    """For every site, the project at a given position (the second tab by default)."""
+    return entries_at(read_table(spark, base_dir, "showcase_projects"), pos)
+
+
+ENTRY_AT_POSITION_SQL = f"""WITH {entries_cte('showcase_projects')}
+SELECT catalog_id, pos, entry_id, title FROM entries WHERE pos = 1"""
