@@ -68,3 +68,18 @@ def test_site_documents_hold_every_entry_once_in_order(spark, root):
     for name in ("stack", "experiences"):
         total = docs.select(F.sum(F.size(name))).first()[0]
         assert total == tables[1 if name == "stack" else 2].select("entry_id").distinct().count()
+
+
+def test_ingest_reruns_supersede_without_deleting(spark, root):
+    from vitrine.plans.ingest import clean_table, ingest_entries, quarantine_table
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    first = ingest_entries(spark, f"{root}/sf0.001", "showcase_projects", out)
+    second = ingest_entries(spark, f"{root}/odd", "showcase_projects", out)
+    clean, quarantined = clean_table(spark, out), quarantine_table(spark, out)
+    assert clean.count() + quarantined.count() == second.count()
+    assert clean.where("reason IS NOT NULL").count() == 0
+    assert quarantined.where("reason IS NULL").count() == 0
+    assert {r.entry_id for r in clean.collect()} == {r.entry_id for r in second.where("valid").collect()}
+    assert first.count() > 0
+    assert spark.read.parquet(out).select("run").distinct().count() == 2

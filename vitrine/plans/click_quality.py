@@ -14,6 +14,7 @@ from vitrine.functions.columns import first_problem
 from vitrine.operators.clicks import counting_clicks, distinct_events, event_arrivals
 from vitrine.operators.ordered import max_before
 from vitrine.session import shared_dir
+from vitrine.sources.outputs import write_run
 from vitrine.sources.tables import read_table
 
 
@@ -91,10 +92,10 @@ def unusable(clicks: DataFrame, visits: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def quarantine_clicks(clicks: DataFrame, visits: DataFrame, path: str) -> DataFrame:
-    """Write the unusable events to the quarantine table at ``path`` (replacing an earlier
-    run's) and return the table as written."""
-    unusable(clicks, visits).write.mode("overwrite").parquet(path)
+def quarantine_clicks(clicks: DataFrame, visits: DataFrame, folder: str) -> DataFrame:
+    """Write the unusable events as a new run of the quarantine table in ``folder`` (the
+    newest run is the table; nothing is deleted) and return the run as written."""
+    path = write_run(unusable(clicks, visits), folder)
     return clicks.sparkSession.read.parquet(path)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.entries import positioned_entries, positioned_wide_entries
 from vitrine.session import shared_dir
+from vitrine.sources.outputs import write_run
 from vitrine.sources.tables import read_table
 
 PAGE_SIZE = 500
@@ -58,11 +59,12 @@ def site_documents(projects: DataFrame, stack: DataFrame, experiences: DataFrame
     return doc.select("catalog_id", "page", *[col.alias(name) for name, col in empty.items()])
 
 
-def export_site_documents(docs: DataFrame, path: str) -> None:
-    """Write the documents as JSON lines (one document per line, replacing an earlier
-    export). Not partitioned by site: with millions of sites that would create millions of
-    folders of tiny files; the hosting step splits lines by ``catalog_id`` as it uploads."""
-    docs.write.mode("overwrite").json(path)
+def export_site_documents(docs: DataFrame, folder: str) -> str:
+    """Write the documents as JSON lines (one document per line) in a new run folder of
+    ``folder``; returns its path. Not partitioned by site: with millions of sites that
+    would create millions of folders of tiny files; the hosting step splits lines by
+    ``catalog_id`` as it uploads."""
+    return write_run(docs, folder, fmt="json")
 
 
 def site_render_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,6 +72,5 @@ def site_render_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     returns the documents as exported."""
     docs = site_documents(*(read_table(spark, base_dir, name) for name in (
         "showcase_projects", "showcase_stack", "showcase_experiences", "showcase_lists")))
-    path = shared_dir(spark, "exports", "site_render_snapshot")
-    export_site_documents(docs, path)
+    path = export_site_documents(docs, shared_dir(spark, "exports", "site_render_snapshot"))
     return spark.read.schema(docs.schema).json(path).select(*docs.columns)

@@ -62,5 +62,5 @@ def apply_batches(spark: SparkSession, batches: Iterable[DataFrame], table_dir:
     for batch in batches:
         merged = merge_selection(read_version(spark, table_dir, version), batch)
         version += 1
-        merged.write.mode("overwrite").parquet(version_path(table_dir, version))
+        merged.write.mode("errorifexists").parquet(version_path(table_dir, version))
     return read_version(spark, table_dir, version)
