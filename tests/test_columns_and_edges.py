@@ -146,3 +146,24 @@ def test_validation_reason_order(spark):
            for r in validated(spark.createDataFrame(rows, PROJECTS_SCHEMA), "showcase_projects").collect()}
     assert got == {1: (True, None), 2: (False, "missing:eyebrow"), 3: (False, "bad_visual"),
                    4: (True, None)}
+
+
+def test_generic_strict_loader_reads_json_and_parquet(spark, tmp_path):
+    from vitrine.sources.tables import load_catalog
+
+    rows = [_project(1), _project(2, visual="copilot")]
+    df = spark.createDataFrame(rows, PROJECTS_SCHEMA)
+    df.write.json(str(tmp_path / "ok_json"))
+    df.write.parquet(str(tmp_path / "ok_parquet"))
+    enums = {"visual": ["scraper", "copilot", "tutor"]}
+    for fmt in ("json", "parquet"):
+        got = load_catalog(spark, str(tmp_path / f"ok_{fmt}"), PROJECTS_SCHEMA, fmt, enums=enums)
+        assert sorted(r.entry_id for r in got.collect()) == [1, 2]
+    bad = spark.createDataFrame([_project(3, summary=None)], PROJECTS_SCHEMA)
+    bad.write.json(str(tmp_path / "bad"))
+    with pytest.raises(PySparkException, match="missing:summary"):
+        load_catalog(spark, str(tmp_path / "bad"), PROJECTS_SCHEMA, "json", enums=enums).collect()
+    # The title may be absent when only the other columns are required.
+    lenient = load_catalog(spark, str(tmp_path / "bad"), PROJECTS_SCHEMA, "json",
+                           required=["entry_id", "catalog_id"], enums=enums)
+    assert lenient.count() == 1

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from vitrine.functions.columns import join_list, mockup_for
 from vitrine.operators.clicks import clicked_session_positions
 from vitrine.operators.entries import distinct_entries, positioned_entries
+from vitrine.operators.selection import flag_active
+from vitrine.operators.selection import selected_detail as selected_detail_of
 from vitrine.plans._sql import CLICK_SELECTION_PRELUDE, COUNTED_CLICKS_CTE, entries_cte
 from vitrine.plans.selection import selection_counts_of, visit_selection
 from vitrine.sources.tables import read_table
@@ -29,8 +31,7 @@ def _open_entry(selection: DataFrame, projects: DataFrame, fields: list[str]) ->
     entry's fields are then joined by ``entry_id`` from the deduplicated table, whose
     shuffle on ``entry_id`` the join reuses. Wide project rows are thus shuffled once."""
     keys = positioned_entries(projects, []).select("catalog_id", "pos", "entry_id")
-    resolved = (selection.withColumnRenamed("selected_pos", "pos")
-                .join(keys, ["catalog_id", "pos"], "left"))
+    resolved = selected_detail_of(selection, keys)
     return resolved.join(distinct_entries(projects, ["entry_id", *fields]), "entry_id", "left")
 
 
@@ -116,11 +117,9 @@ def tab_strip(visits: DataFrame, clicks: DataFrame, projects: DataFrame) -> Data
 
     The output has one row per visit and entry of its site; adaptive execution splits
     the partitions of very popular sites when it shuffles this join."""
-    entries = positioned_entries(projects, ["title"])
-    return (visit_selection(visits, clicks)
-            .join(entries, "catalog_id")
-            .select("session_id", "pos", "entry_id", "title",
-                    (F.col("pos") == F.col("selected_pos")).alias("is_active")))
+    entries = positioned_entries(projects, ["title"]).select("catalog_id", "pos", "entry_id", "title")
+    return (flag_active(visit_selection(visits, clicks), entries)
+            .select("session_id", "pos", "entry_id", "title", "is_active"))
 
 
 def project_tabs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from vitrine.sources.schemas import (
     VISITS_SCHEMA,
     VISUAL_KINDS,
 )
-from vitrine.sources.tables import index_range, read_table, require, table_path
+from vitrine.sources.tables import index_range, load_catalog, read_table, require, table_path
 
 __all__ = [
     "EXPERIENCES_SCHEMA", "LIST_NAMES", "LISTS_SCHEMA", "PROJECTS_SCHEMA", "SCHEMAS",
     "STACK_SCHEMA", "TAB_CLICKS_SCHEMA", "VISITS_SCHEMA", "VISUAL_KINDS",
-    "index_range", "read_table", "require", "table_path",
+    "index_range", "load_catalog", "read_table", "require", "table_path",
 ]

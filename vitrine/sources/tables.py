@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +35,18 @@ def require(df: DataFrame, message, broken) -> DataFrame:
     text = F.lit(message) if isinstance(message, str) else message
     return df.where(F.when(broken, F.raise_error(text)).isNull())
 
+
+def load_catalog(spark: SparkSession, path: str, schema, fmt: str = "parquet",
+                 required: Sequence[str] | None = None,
+                 enums: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Read ``path`` (Parquet or JSON) under ``schema`` and fail the job at action time if
+    any row has a null in a ``required`` column (all columns by default) or a value outside
+    its ``enums`` list. Readers ignore NOT NULL in declared schemas, hence the check.
+    The error names the first broken rule of the offending row."""
+    df = spark.read.schema(schema).format(fmt).load(path)
+    required = list(required) if required is not None else [f.name for f in schema.fields]
+    checks = [F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in required]
+    for column, allowed in (enums or {}).items():
+        checks.append(F.when(~F.col(column).isin(*allowed), F.lit(f"bad_{column}")))
+    reason = F.coalesce(*checks, F.lit(None).cast("string"))
+    return require(df, F.concat(F.lit(f"{path}: row breaks rule "), reason), reason.isNotNull())
