@@ -92,6 +92,7 @@ def test_positions_item_at_and_index_range(spark):
 
 
 def test_selection_rules(spark):
+    # Made-up visits and clicks covering the selection rules one by one.
     t = dt.datetime
     visits = spark.createDataFrame(
         [(1, "c"), (2, "c"), (3, "c"), (4, "c"), (5, "c"), (6, None)],
@@ -114,6 +115,7 @@ def test_selection_rules(spark):
 
 
 def _project(entry_id, **overrides):
+    # A made-up project entry for the tests; every field filled unless overridden.
     row = dict(entry_id=entry_id, catalog_id="pf-0000000000000001", list_order=entry_id,
                title=f"Project {entry_id}", eyebrow="e", summary="s", stack=["Go", "Go"],
                highlights=[], metric="m", accent="#abc", icon="i", visual="tutor",

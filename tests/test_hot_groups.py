@@ -41,6 +41,7 @@ def test_chunked_path_matches_sql(spark, root, tiny_hot_limit, name):
 
 
 def _groups(seed: int):
+    # Made-up groups of random rows for the scan checks.
     rng = random.Random(seed)
     rows = []
     # One group far larger than the rest, a few small ones, and one with a null key.
