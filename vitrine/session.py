@@ -47,20 +47,23 @@ def build_session(master: str | None = None, app_name: str = "vitrine",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and written tables.
 
-    It is ``spark.checkpoint.dir`` as the cluster configures it. Where the setting is
-    absent, a ``_checkpoints`` folder under the session's warehouse directory (Spark's own
-    storage root for managed tables) is registered as the checkpoint directory, so that
-    ``DataFrame.checkpoint()`` and the jobs below agree on one location.
+    It is ``spark.checkpoint.dir`` as the cluster configures it, else the folder given to
+    ``SparkContext.setCheckpointDir``. Where neither is set, a ``_checkpoints`` folder under
+    the session's warehouse directory (Spark's own storage root for managed tables) is
+    registered as the checkpoint directory, so that ``DataFrame.checkpoint()`` and the jobs
+    agree on one location; every call returns the same folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    context = spark.sparkContext
+    registered = context.getCheckpointDir()
+    if registered:
+        # Spark adds one unique folder per application under the folder it was given.
+        return registered.rstrip("/").rsplit("/", 1)[0]
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    context.setCheckpointDir(root)
+    return root
 
 
 def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
