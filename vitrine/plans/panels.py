@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.columns import join_list, mockup_for
 from vitrine.operators.clicks import clicked_session_positions
 from vitrine.operators.entries import distinct_entries, positioned_entries
-from vitrine.operators.selection import flag_active
-from vitrine.operators.selection import selected_detail as selected_detail_of
+from vitrine.operators.selection import flag_active, selected_detail
 from vitrine.plans._sql import CLICK_SELECTION_PRELUDE, COUNTED_CLICKS_CTE, entries_cte
 from vitrine.plans.selection import selection_counts_of, visit_selection
 from vitrine.sources.tables import read_table
@@ -31,11 +30,11 @@ def _open_entry(selection: DataFrame, projects: DataFrame, fields: list[str]) ->
     entry's fields are then joined by ``entry_id`` from the deduplicated table, whose
     shuffle on ``entry_id`` the join reuses. Wide project rows are thus shuffled once."""
     keys = positioned_entries(projects, []).select("catalog_id", "pos", "entry_id")
-    resolved = selected_detail_of(selection, keys)
+    resolved = selected_detail(selection, keys)
     return resolved.join(distinct_entries(projects, ["entry_id", *fields]), "entry_id", "left")
 
 
-def selected_detail(visits: DataFrame, clicks: DataFrame, projects: DataFrame) -> DataFrame:
+def open_detail(visits: DataFrame, clicks: DataFrame, projects: DataFrame) -> DataFrame:
     """Per visit: selected position, its entry's id and title, highlights on one line."""
     return (_open_entry(visit_selection(visits, clicks), projects, ["title", "highlights"])
             .select("session_id", "pos", "entry_id", "title",
@@ -44,9 +43,9 @@ def selected_detail(visits: DataFrame, clicks: DataFrame, projects: DataFrame) -
 
 def entry_selected_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every visit, the project its page shows now, with title and joined highlights."""
-    return selected_detail(read_table(spark, base_dir, "visits"),
-                           read_table(spark, base_dir, "tab_clicks"),
-                           read_table(spark, base_dir, "showcase_projects"))
+    return open_detail(read_table(spark, base_dir, "visits"),
+                       read_table(spark, base_dir, "tab_clicks"),
+                       read_table(spark, base_dir, "showcase_projects"))
 
 
 ENTRY_SELECTED_DETAIL_SQL = f"""{_PROJECTS_PRELUDE}
