@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.compare import diff, duck, duck_rows, spark_rows
+from tests.compare import ddl, diff, duck, duck_rows, spark_rows
 from vitrine.plans.catalog import numbered_lists
 from vitrine.plans.snapshot import site_documents
 from vitrine.plans.upsert import apply_batches, merge_selection, read_version
@@ -35,6 +35,7 @@ def test_any_split_and_order_gives_latest_click(spark, root):
         if reverse:
             batches = batches[::-1]
         table = apply_batches(spark, batches, tempfile.mkdtemp(prefix="upsert-"))
+        assert ddl(table) == "session_id BIGINT, selected_pos INT, last_ts TIMESTAMP, last_event_id BIGINT"
         got = spark_rows(table)
         assert got == expected, diff(got, expected)
 
@@ -53,6 +54,7 @@ def test_site_documents_hold_every_entry_once_in_order(spark, root):
     tables = [read_table(spark, base, t) for t in (
         "showcase_projects", "showcase_stack", "showcase_experiences", "showcase_lists")]
     docs = site_documents(*tables, page_size=7)
+    assert docs.columns == ["catalog_id", "page", "projects", "stack", "experiences", "lists"]
     flat_projects = docs.select("catalog_id", "page", F.posexplode("projects").alias("i", "p"))
     got = {(r.catalog_id, r.p.pos): (r.p.entry_id, r.page, r.i) for r in flat_projects.collect()}
     want = {(r.catalog_id, r.pos): r.entry_id
