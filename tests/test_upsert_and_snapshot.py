@@ -62,6 +62,8 @@ def test_site_documents_hold_every_entry_once_in_order(spark, root):
     assert {k: v[0] for k, v in got.items()} == want
     assert all(page == pos // 7 and i == pos % 7 for (_, pos), (_, page, i) in got.items())
 
+    sizes = docs.select(*[F.size(c).alias(c) for c in ("projects", "stack", "experiences", "lists")])
+    assert all(v <= 7 for row in sizes.collect() for v in row)
     flat_lists = docs.select("catalog_id", F.explode("lists").alias("x"))
     got_lists = sorted((r.catalog_id, r.x.list_name, r.x.pos, r.x.entry_id) for r in flat_lists.collect())
     want_lists = sorted((r.catalog_id, r.list_name, r.pos, r.entry_id)

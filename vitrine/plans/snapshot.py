@@ -1,7 +1,8 @@
 """Export every site as nested documents with its page sections in display order.
 
 A document holds one page of a site: up to ``page_size`` entries of each section (projects,
-stack tiles, work-history cards, and every short list), sorted by position. Most sites fit
+stack tiles, work-history cards, and all short lists together, ordered by list name and
+position), sorted by position. Most sites fit
 on page 0; a site with more entries continues on pages 1, 2, ... so that no document, and no
 aggregation buffer, grows with the size of the largest site. Nothing is dropped.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.entries import positioned_entries, positioned_wide_entries
+from vitrine.operators.ordered import rank_within
 from vitrine.session import shared_dir
 from vitrine.sources.outputs import write_run
 from vitrine.sources.tables import read_table
@@ -25,18 +27,27 @@ EXPERIENCE_FIELDS = ["role", "company", "location", "date_range", "accent", "poi
 
 
 def _section_pages(entries: DataFrame, fields: list[str], name: str, page_size: int,
-                   lead: list[str] | None = None) -> DataFrame:
+                   lead: list[str] | None = None, order: str = "pos") -> DataFrame:
     """One row per (catalog_id, page) with the section's items sorted by position.
 
-    Items are structs led by their sort key, so ``array_sort`` restores display order
-    after ``collect_list`` (which keeps no order)."""
+    ``order`` is the item's 0-based place in the whole section of its site; page ``k``
+    holds places ``k * page_size`` up to ``(k + 1) * page_size - 1``. Items are structs led
+    by their sort key, so ``array_sort`` restores display order after ``collect_list``
+    (which keeps no order)."""
     lead = lead or []
     item = F.struct(*lead, "pos", "entry_id", *fields)
-    return (entries.withColumn("page", (F.col("pos") / F.lit(page_size)).cast("int"))
+    return (entries.withColumn("page", F.floor(F.col(order) / F.lit(page_size)).cast("int"))
             .groupBy("catalog_id", "page")
             .agg(F.array_sort(F.collect_list(item)).alias(name)))
 
 
+def _site_ordered_lists(lists: DataFrame) -> DataFrame:
+    """List items with their position in their list and their place among all list items
+    of the site (by list name, then position), which pages the lists section."""
+    items = positioned_entries(lists, ["list_name", "value"], ("catalog_id", "list_name"))
+    return rank_within(items, ["catalog_id"], ["list_name", "pos"], "_site_order")
+
+
 def site_documents(projects: DataFrame, stack: DataFrame, experiences: DataFrame,
                    lists: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """``(catalog_id, page, projects, stack, experiences, lists)``: each site's sections,
@@ -48,8 +59,8 @@ def site_documents(projects: DataFrame, stack: DataFrame, experiences: DataFrame
         _section_pages(positioned_entries(stack, STACK_FIELDS), STACK_FIELDS, "stack", page_size),
         _section_pages(positioned_entries(experiences, EXPERIENCE_FIELDS), EXPERIENCE_FIELDS,
                        "experiences", page_size),
-        _section_pages(positioned_entries(lists, ["list_name", "value"], ("catalog_id", "list_name")),
-                       ["value"], "lists", page_size, lead=["list_name"]),
+        _section_pages(_site_ordered_lists(lists), ["value"], "lists", page_size,
+                       lead=["list_name"], order="_site_order"),
     ]
     doc = sections[0]
     for section in sections[1:]:
