@@ -44,3 +44,12 @@ def test_positions_read_only_their_columns(spark, root):
 def test_page_load_view_ranks_nothing(spark, root):
     text = plan_text(panels.page_load_view(spark, f"{root}/sf0.001"))
     assert "Window" not in text
+
+
+def test_time_bound_and_click_checks_reach_the_scan(spark, root):
+    from vitrine.plans import selection
+
+    text = plan_text(selection.selection_as_of(spark, f"{root}/sf0.001"))
+    scans = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert any("LessThanOrEqual(ts," in s and "IsNotNull(session_id)" in s
+               and "IsNotNull(pos)" in s for s in scans)
