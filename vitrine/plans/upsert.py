@@ -6,11 +6,13 @@ event id), unseen sessions are inserted, and all other rows stay. Merging is ide
 order-free, so any split of the log into batches ends in the same table.
 
 Every merge writes a new version of the table (``<table_dir>/version=<n>``) rather than
-rewriting the one it reads, which also cuts the lineage between batches.
+rewriting the one it reads, which also cuts the lineage between batches. ``merge_stream``
+does the same for every micro-batch of a click stream.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +66,44 @@ def apply_batches(spark: SparkSession, batches: Iterable[DataFrame], table_dir:
         version += 1
         merged.write.mode("errorifexists").parquet(version_path(table_dir, version))
     return read_version(spark, table_dir, version)
+
+
+def stored_selection(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """The newest version of a table kept by ``merge_stream`` (``version=<n>/attempt=<id>``
+    folders), or the newest below version ``before``; empty before the first version.
+
+    Replays of a batch write another attempt of the same rows, so one attempt (the
+    smallest id) is read per version."""
+    try:
+        written = spark.read.parquet(table_dir)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], SELECTION_TABLE_SCHEMA)
+        raise
+    if before is not None:
+        written = written.where(F.col("version") < F.lit(before))
+    newest = written.agg(F.max("version")).scalar()
+    latest = written.where(F.col("version") == newest)
+    attempt = latest.agg(F.min("attempt")).scalar()
+    return latest.where(F.col("attempt") == attempt).select(
+        "session_id", "selected_pos", "last_ts", "last_event_id")
+
+
+def merge_stream(clicks: DataFrame, table_dir: str, checkpoint: str) -> None:
+    """Merge every micro-batch of the click stream ``clicks`` into the stored selection
+    table at ``table_dir`` until the input available now is consumed.
+
+    Batch ``n`` reads the newest version below ``n``, merges, and writes version ``n``;
+    progress lives in ``checkpoint``, so a stopped stream resumes with the next batch and a
+    replayed batch rewrites the same version under a new attempt. Each merge rewrites the
+    whole table (plain Parquet has no in-place merge), so batches should be large."""
+    spark = clicks.sparkSession
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merged = merge_selection(stored_selection(spark, table_dir, before=batch_id), batch)
+        path = f"{table_dir}/version={batch_id}/attempt={uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(path)
+
+    query = (clicks.writeStream.queryName("selection_merge").foreachBatch(merge)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
