@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from tests.test_jobs_vs_sql import JOBS
+from vitrine.jobs import JOBS
 from vitrine.plans import catalog, panels
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -24,8 +24,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_plan_has_no_python_and_no_pairing(spark, root, name):
-    job = JOBS[name][0]
-    text = plan_text(job(spark, f"{root}/sf0.001"))
+    text = plan_text(JOBS[name](spark, f"{root}/sf0.001"))
     for node in PYTHON_NODES + PAIRING_NODES:
         assert node not in text, f"{name} plans {node}"
 
