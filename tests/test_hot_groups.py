@@ -85,6 +85,7 @@ def test_scans_match_python(spark, limit):
 
 
 def test_struct_running_max_with_timestamps(spark):
+    # Made-up clicks of one session: repeating times and only four arrival instants.
     base = dt.datetime(2026, 3, 1)
     rows = [(1, i, base + dt.timedelta(seconds=(i * 7) % 13), i % 4) for i in range(60)]
     df = spark.createDataFrame(rows, "s BIGINT, e BIGINT, ts TIMESTAMP, a BIGINT")
