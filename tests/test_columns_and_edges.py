@@ -169,3 +169,29 @@ def test_generic_strict_loader_reads_json_and_parquet(spark, tmp_path):
     lenient = load_catalog(spark, str(tmp_path / "bad"), PROJECTS_SCHEMA, "json",
                            required=["entry_id", "catalog_id"], enums=enums)
     assert lenient.count() == 1
+
+
+def test_selected_detail_and_flag_active(spark):
+    from vitrine.operators.entries import project_fields
+    from vitrine.operators.selection import flag_active, selected_detail
+
+    # Made-up selections against a three-entry site; session 5 points past the end and
+    # session 6 names a site with no entries.
+    catalog = spark.createDataFrame([("c", 0, 10, "A"), ("c", 1, 11, "B"), ("c", 2, 12, "C")],
+                                    "catalog_id STRING, pos INT, entry_id BIGINT, title STRING")
+    selection = spark.createDataFrame([(1, "c", 0), (2, "c", 1), (5, "c", 9), (6, "z", 0)],
+                                      "session_id BIGINT, catalog_id STRING, selected_pos INT")
+    detail = {r.session_id: (r.pos, r.entry_id, r.title)
+              for r in selected_detail(selection, catalog).collect()}
+    assert detail == {1: (0, 10, "A"), 2: (1, 11, "B"), 5: (9, None, None), 6: (0, None, None)}
+
+    tabs = flag_active(selection, catalog).collect()
+    per_session = {}
+    for r in tabs:
+        per_session.setdefault(r.session_id, []).append((r.pos, r.is_active))
+    assert sorted(per_session[2]) == [(0, False), (1, True), (2, False)]
+    assert sum(active for _, active in per_session[5]) == 0 and len(per_session[5]) == 3
+    assert 6 not in per_session
+
+    fields = project_fields(catalog, "title").collect()
+    assert sorted(tuple(r) for r in fields) == [("c", 0, "A"), ("c", 1, "B"), ("c", 2, "C")]
