@@ -18,3 +18,12 @@ def test_cli_writes_new_runs(spark, root, tmp_path):
     second = main(["stack_grid", f"{root}/sf0.001", out])
     assert first != second and os.path.isdir(first) and os.path.isdir(second)
     assert spark.read.parquet(first).count() == spark.read.parquet(second).count() > 0
+
+
+def test_partitions_follow_input_size(spark, root, tmp_path):
+    from vitrine.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(spark, [f"{root}/sf0.01"]) == 8
+    assert shuffle_partitions_for(spark, [f"{root}/sf0.01"], target_bytes=1 << 20, minimum=1) > 1
+    out = main(["mockup_kind", f"{root}/sf0.001", str(tmp_path / "o"), "--size-partitions"])
+    assert spark.read.parquet(out).count() > 0

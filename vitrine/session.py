@@ -72,3 +72,16 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         pieces.append(uuid.uuid4().hex)
     return "/".join(p.strip("/") if i else p for i, p in enumerate(pieces))
+
+
+def shuffle_partitions_for(spark: SparkSession, paths: list[str],
+                           target_bytes: int = 128 << 20, minimum: int = 8) -> int:
+    """Shuffle partitions for inputs at ``paths``: total file bytes / ``target_bytes``.
+
+    Sizes come from the file listing (the ``binaryFile`` source with only its ``length``
+    column, so no file is read). Adaptive execution coalesces small partitions, so erring
+    high is cheap; too few partitions make tasks spill."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .load(paths).select("length"))
+    total = listing.agg({"length": "sum"}).first()[0] or 0
+    return max(minimum, -(-int(total) // target_bytes))
