@@ -55,7 +55,7 @@ def _groups(seed: int):
     return rows
 
 
-@pytest.mark.parametrize("limit", ["1000000", "10"])
+@pytest.mark.parametrize("limit", ["1000000", "10", "0"])
 def test_scans_match_python(spark, limit):
     rows = _groups(7)
     df = spark.createDataFrame(rows, "g STRING, o INT, v INT, a BIGINT").repartition(5)
