@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import Row
 
 from vitrine.functions import (
@@ -137,7 +136,9 @@ def test_strict_catalog_loads_clean_input(spark):
 def test_strict_catalog_refuses_whole_input(spark, bad, rule):
     rows = [_project(1), _project(2, **bad), _project(3)]
     df = strict_catalog(spark.createDataFrame(rows, PROJECTS_SCHEMA))
-    with pytest.raises(PySparkException, match=rule):
+    # Several stages may hit the broken row at once; the error then arrives wrapped, so the
+    # check is on the message: the failing entry and the rule it breaks.
+    with pytest.raises(Exception, match=f"entry 2 breaks rule {rule}"):
         df.collect()
 
 
@@ -163,7 +164,7 @@ def test_generic_strict_loader_reads_json_and_parquet(spark, tmp_path):
         assert sorted(r.entry_id for r in got.collect()) == [1, 2]
     bad = spark.createDataFrame([_project(3, summary=None)], PROJECTS_SCHEMA)
     bad.write.json(str(tmp_path / "bad"))
-    with pytest.raises(PySparkException, match="missing:summary"):
+    with pytest.raises(Exception, match="breaks rule missing:summary"):
         load_catalog(spark, str(tmp_path / "bad"), PROJECTS_SCHEMA, "json", enums=enums).collect()
     # The title may be absent when only the other columns are required.
     lenient = load_catalog(spark, str(tmp_path / "bad"), PROJECTS_SCHEMA, "json",

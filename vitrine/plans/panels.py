@@ -31,7 +31,8 @@ def _open_entry(selection: DataFrame, projects: DataFrame, fields: list[str]) ->
     shuffle on ``entry_id`` the join reuses. Wide project rows are thus shuffled once."""
     keys = positioned_entries(projects, []).select("catalog_id", "pos", "entry_id")
     resolved = selected_detail(selection, keys)
-    return resolved.join(distinct_entries(projects, ["entry_id", *fields]), "entry_id", "left")
+    wide = distinct_entries(projects, ["entry_id", *fields], keyed=True)
+    return resolved.join(wide, "entry_id", "left")
 
 
 def open_detail(visits: DataFrame, clicks: DataFrame, projects: DataFrame) -> DataFrame:
