@@ -228,3 +228,8 @@ def packed_documents(spark: SparkSession, base_dir: str,
     pieces = token_pieces(t.read_documents(spark, base_dir), tokenizer_path(tokenizer_dir))
     return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                               "doc_tokens"))
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """The pieces of ``docs`` with their ids and their places in sequences of 2048 tokens."""
+    return pack(token_pieces(docs, tokenizer_path()))
