@@ -126,19 +126,27 @@ def cutting_patterns(demand: np.ndarray, gap: float = 1e-3) -> list[tuple[np.nda
     if not len(used):
         return []
     rows = len(used)
-    wanted = demand[used].astype(float)
+    # Slightly uneven demands, so that no two patterns run out at once and the program moves on.
+    wanted = demand[used] + np.random.default_rng(0).random(rows) / 10
     # At first each class has a pattern of its own, as many pieces as fit.
     fits = size // (used + 1)
-    basis, inverse = np.diag(fits), np.diag(1.0 / fits)
-    amounts = wanted / fits
-    for _ in range(50 * rows):
-        duals = inverse.sum(axis=0)
-        values = np.zeros(size)
-        values[used] = np.maximum(duals, 0)
-        worth, pattern = best_pattern(values, size)
-        if worth <= 1 + gap:
-            break
-        column = pattern[used]
+    basis, inverse = np.diag(fits).astype(float), np.diag(1.0 / fits)
+    amounts, costs = wanted / fits, np.ones(rows)
+    for turn in range(50 * rows):
+        if turn % 100 == 99:  # rounding errors add up
+            inverse = np.linalg.inv(basis)
+            amounts = np.maximum(inverse @ wanted, 0)
+        duals = costs @ inverse
+        spare = int(duals.argmin())
+        if duals[spare] < -1e-9:  # better to have room for more pieces of a class than it has
+            column, cost = -np.eye(rows)[spare], 0
+        else:
+            values = np.zeros(size)
+            values[used] = duals
+            worth, pattern = best_pattern(values, size)
+            if worth <= 1 + gap:
+                break
+            column, cost = pattern[used], 1
         change = inverse @ column
         ratios = np.full(rows, np.inf)
         np.divide(amounts, change, out=ratios, where=change > 1e-9)
@@ -149,13 +157,13 @@ def cutting_patterns(demand: np.ndarray, gap: float = 1e-3) -> list[tuple[np.nda
         pivot = inverse[leaves] / change[leaves]
         inverse -= np.outer(change, pivot)
         inverse[leaves] = pivot
-        basis[:, leaves] = column
+        basis[:, leaves], costs[leaves] = column, cost
 
     left = demand.astype(int).copy()
     chosen: Counter[tuple[int, ...]] = Counter()
-    for k in np.argsort(-amounts):
+    for k in np.argsort(-amounts * costs)[:int(costs.sum())]:
         pattern = np.zeros(size, int)
-        pattern[used] = basis[:, k]
+        pattern[used] = basis[:, k].round()
         needed = pattern > 0
         times = min(int(amounts[k] + 1e-6), int((left[needed] // pattern[needed]).min()))
         if times:
