@@ -115,13 +115,14 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
     ``measured(doc_id, lang, MEASURES)``, ``labels(doc_id, quality)``; a quality of 1 is good,
     null is ignored. Without enough labels no cutoff passes, and the rules reject nothing."""
     spark = measured.sparkSession
+    checkpoint_root(spark)
     judged = (measured.where(f"NOT ({BASE_FAILED})")
               .join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id")
               .select("lang", "quality", F.explode(F.create_map(
                   *[x for rule in RULES for x in (F.lit(rule), steps(rule))])).alias("rule", "step"))
               .groupBy("lang", "rule", "step")
               .agg(F.count_if(F.col("quality") == 1).alias("good"),
-                   F.count_if(F.col("quality") != 1).alias("bad")))
+                   F.count_if(F.col("quality") != 1).alias("bad")).checkpoint())
     sizes = judged.groupBy("lang").agg(F.sum("good").alias("n")).where("lang IS NOT NULL")
     own = [row[0] for row in sizes.orderBy(F.desc("n"), "lang").limit(STRATA).collect()]
     pooled = judged.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")))
@@ -151,6 +152,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 def measure(docs: DataFrame) -> DataFrame:
     """``(doc_id, lang, MEASURES)`` for every row of ``docs(doc_id, lang, text)``."""
+    t.use_short_batches(docs.sparkSession)
     return docs.select("doc_id", "lang", measures("text").alias("m")).select("doc_id", "lang", "m.*")
 
 

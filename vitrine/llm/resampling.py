@@ -133,6 +133,7 @@ def fit_selector(docs: DataFrame, labels: DataFrame) -> tuple[Selector, DataFram
     many as have a weight above the value that parts wanted from unwanted ones best. Without
     such documents all are drawn."""
     checkpoint_root(docs.sparkSession)
+    t.use_short_batches(docs.sparkSession)
     sample = labelled_sample(labels).checkpoint()
     log_ratio = fit_ratio(docs, sample)
     weighed = (docs.select("doc_id", log_weight(docs, log_ratio)("text").alias("log_weight"))

@@ -14,11 +14,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Entries that a per-worker lookup table may gain before it starts anew (about 200 bytes each).
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 250_000
+
+#: Rows handed to Python at once. Texts can be long, so it is less than Spark's default.
+BATCH_ROWS = 1000
 
 _KEPT: dict[str, tuple[Any, Any]] = {}
 
 
+def use_short_batches(spark: SparkSession) -> None:
+    """Bound what a Python worker holds at once, for the rest of the session."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
     return spark.read.parquet(f"{base_dir}/documents.parquet")
@@ -56,6 +66,7 @@ def texts_of(batch: pa.RecordBatch, name: str = "text") -> list[str]:
 def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, Any]],
                 schema: str) -> DataFrame:
     """``make(batch)`` for every Arrow batch of ``df``; it returns the columns of ``schema``."""
+    use_short_batches(df.sparkSession)
     target = StructType.fromDDL(schema)
     names = target.names
 
