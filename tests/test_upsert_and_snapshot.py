@@ -53,17 +53,15 @@ def test_site_documents_hold_every_entry_once_in_order(spark, root):
     base = f"{root}/sf0.01"
     tables = [read_table(spark, base, t) for t in (
         "showcase_projects", "showcase_stack", "showcase_experiences", "showcase_lists")]
-    docs = site_documents(*tables, page_size=7)
-    assert docs.columns == ["catalog_id", "page", "projects", "stack", "experiences", "lists"]
-    flat_projects = docs.select("catalog_id", "page", F.posexplode("projects").alias("i", "p"))
-    got = {(r.catalog_id, r.p.pos): (r.p.entry_id, r.page, r.i) for r in flat_projects.collect()}
+    docs = site_documents(*tables)
+    assert docs.columns == ["catalog_id", "projects", "stack", "experiences", "lists"]
+    assert docs.count() == docs.select("catalog_id").distinct().count()
+    flat_projects = docs.select("catalog_id", F.posexplode("projects").alias("i", "p"))
+    got = {(r.catalog_id, r.p.pos): (r.p.entry_id, r.i) for r in flat_projects.collect()}
     want = {(r.catalog_id, r.pos): r.entry_id
             for r in positioned_entries(tables[0], []).collect()}
     assert {k: v[0] for k, v in got.items()} == want
-    assert all(page == pos // 7 and i == pos % 7 for (_, pos), (_, page, i) in got.items())
-
-    sizes = docs.select(*[F.size(c).alias(c) for c in ("projects", "stack", "experiences", "lists")])
-    assert all(v <= 7 for row in sizes.collect() for v in row)
+    assert all(i == pos for (_, pos), (_, i) in got.items())
     flat_lists = docs.select("catalog_id", F.explode("lists").alias("x"))
     got_lists = sorted((r.catalog_id, r.x.list_name, r.x.pos, r.x.entry_id) for r in flat_lists.collect())
     want_lists = sorted((r.catalog_id, r.list_name, r.pos, r.entry_id)

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.ordered import rank_within
-
 # The displayed order of entries inside a catalog: the author's sort key, then the entry id.
 ENTRY_ORDER = ("list_order", "entry_id")
 
@@ -30,8 +28,10 @@ def distinct_entries(df: DataFrame, columns: Sequence[str] | None = None,
 def with_position(df: DataFrame, partition_by: Sequence[str] = ("catalog_id",),
                   order_by: Sequence[str] = ENTRY_ORDER, name: str = "pos") -> DataFrame:
     """Add the gapless 0-based position of each row within ``partition_by`` under the
-    unique ordering ``order_by`` (INT)."""
-    return rank_within(df, list(partition_by), list(order_by), name)
+    unique ordering ``order_by`` (INT). A site's catalog is written by hand, so one task
+    ranks it whatever the number of sites."""
+    place = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))
+    return df.withColumn(name, place - 1)
 
 
 def positioned_entries(df: DataFrame, columns: Sequence[str],

@@ -1,11 +1,4 @@
-"""Export every site as nested documents with its page sections in display order.
-
-A document holds one page of a site: up to ``page_size`` entries of each section (projects,
-stack tiles, work-history cards, and all short lists together, ordered by list name and
-position), sorted by position. Most sites fit
-on page 0; a site with more entries continues on pages 1, 2, ... so that no document, and no
-aggregation buffer, grows with the size of the largest site. Nothing is dropped.
-"""
+"""Export every site as one nested document with its page sections in display order."""
 
 from __future__ import annotations
 
@@ -13,61 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.entries import positioned_entries, positioned_wide_entries
-from vitrine.operators.ordered import rank_within
 from vitrine.session import shared_dir
 from vitrine.sources.outputs import write_run
 from vitrine.sources.tables import read_table
 
-PAGE_SIZE = 500
-
 PROJECT_FIELDS = ["title", "eyebrow", "summary", "stack", "highlights", "metric", "accent",
                   "icon", "visual", "deep_dive", "why_useful", "workflow", "today"]
 STACK_FIELDS = ["label", "detail", "icon"]
 EXPERIENCE_FIELDS = ["role", "company", "location", "date_range", "accent", "points", "tags"]
 
 
-def _section_pages(entries: DataFrame, fields: list[str], name: str, page_size: int,
-                   lead: list[str] | None = None, order: str = "pos") -> DataFrame:
-    """One row per (catalog_id, page) with the section's items sorted by position.
-
-    ``order`` is the item's 0-based place in the whole section of its site; page ``k``
-    holds places ``k * page_size`` up to ``(k + 1) * page_size - 1``. Items are structs led
-    by their sort key, so ``array_sort`` restores display order after ``collect_list``
-    (which keeps no order)."""
-    lead = lead or []
-    item = F.struct(*lead, "pos", "entry_id", *fields)
-    return (entries.withColumn("page", F.floor(F.col(order) / F.lit(page_size)).cast("int"))
-            .groupBy("catalog_id", "page")
-            .agg(F.array_sort(F.collect_list(item)).alias(name)))
-
-
-def _site_ordered_lists(lists: DataFrame) -> DataFrame:
-    """List items with their position in their list and their place among all list items
-    of the site (by list name, then position), which pages the lists section."""
-    items = positioned_entries(lists, ["list_name", "value"], ("catalog_id", "list_name"))
-    return rank_within(items, ["catalog_id"], ["list_name", "pos"], "_site_order")
+def _section(entries: DataFrame, fields: list[str], name: str,
+             lead: list[str] | None = None) -> DataFrame:
+    """One row per site with the section's items sorted by position. Items are structs led by
+    their sort key, so ``array_sort`` restores the order that ``collect_list`` loses."""
+    item = F.struct(*(lead or []), "pos", "entry_id", *fields)
+    return entries.groupBy("catalog_id").agg(F.array_sort(F.collect_list(item)).alias(name))
 
 
 def site_documents(projects: DataFrame, stack: DataFrame, experiences: DataFrame,
-                   lists: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """``(catalog_id, page, projects, stack, experiences, lists)``: each site's sections,
-    paged. Every section aggregate is keyed and partitioned by (catalog_id, page), so the
-    full outer joins that line them up need no further shuffle of the sections."""
+                   lists: DataFrame) -> DataFrame:
+    """``(catalog_id, projects, stack, experiences, lists)``: the sections of every site that
+    has any entry; a section without entries is an empty list."""
     sections = [
-        _section_pages(positioned_wide_entries(projects, PROJECT_FIELDS), PROJECT_FIELDS,
-                       "projects", page_size),
-        _section_pages(positioned_entries(stack, STACK_FIELDS), STACK_FIELDS, "stack", page_size),
-        _section_pages(positioned_entries(experiences, EXPERIENCE_FIELDS), EXPERIENCE_FIELDS,
-                       "experiences", page_size),
-        _section_pages(_site_ordered_lists(lists), ["value"], "lists", page_size,
-                       lead=["list_name"], order="_site_order"),
+        _section(positioned_wide_entries(projects, PROJECT_FIELDS), PROJECT_FIELDS, "projects"),
+        _section(positioned_entries(stack, STACK_FIELDS), STACK_FIELDS, "stack"),
+        _section(positioned_entries(experiences, EXPERIENCE_FIELDS), EXPERIENCE_FIELDS,
+                 "experiences"),
+        _section(positioned_entries(lists, ["list_name", "value"], ("catalog_id", "list_name")),
+                 ["value"], "lists", lead=["list_name"]),
     ]
     doc = sections[0]
     for section in sections[1:]:
-        doc = doc.join(section, ["catalog_id", "page"], "full")
-    empty = {name: F.coalesce(F.col(name), F.array().cast(doc.schema[name].dataType))
-             for name in ("projects", "stack", "experiences", "lists")}
-    return doc.select("catalog_id", "page", *[col.alias(name) for name, col in empty.items()])
+        doc = doc.join(section, "catalog_id", "full")
+    return doc.select("catalog_id", *[
+        F.coalesce(F.col(name), F.array().cast(doc.schema[name].dataType)).alias(name)
+        for name in ("projects", "stack", "experiences", "lists")])
 
 
 def export_site_documents(docs: DataFrame, folder: str) -> str:
@@ -79,8 +53,8 @@ def export_site_documents(docs: DataFrame, folder: str) -> str:
 
 
 def site_render_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export one nested document per site (paged for very large sites) for static hosting;
-    returns the documents as exported."""
+    """Export one nested document per site for static hosting; returns the
+    documents as exported."""
     docs = site_documents(*(read_table(spark, base_dir, name) for name in (
         "showcase_projects", "showcase_stack", "showcase_experiences", "showcase_lists")))
     path = export_site_documents(docs, shared_dir(spark, "exports", "site_render_snapshot"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.clicks import latest_clicks
+from vitrine.sources.outputs import finished
 
 SELECTION_TABLE_SCHEMA = ("session_id BIGINT, selected_pos INT, last_ts TIMESTAMP, "
                           "last_event_id BIGINT")
@@ -72,21 +73,14 @@ def stored_selection(spark: SparkSession, table_dir: str, before: int | None = N
     """The newest version of a table kept by ``merge_stream`` (``version=<n>/attempt=<id>``
     folders), or the newest below version ``before``; empty before the first version.
 
-    Replays of a batch write another attempt of the same rows, so one attempt (the
-    smallest id) is read per version."""
-    try:
-        written = spark.read.parquet(table_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], SELECTION_TABLE_SCHEMA)
-        raise
-    if before is not None:
-        written = written.where(F.col("version") < F.lit(before))
-    newest = written.agg(F.max("version")).scalar()
-    latest = written.where(F.col("version") == newest)
-    attempt = latest.agg(F.min("attempt")).scalar()
-    return latest.where(F.col("attempt") == attempt).select(
-        "session_id", "selected_pos", "last_ts", "last_event_id")
+    Replays of a batch write another attempt of the same rows, so one finished attempt is
+    read per version."""
+    attempts = {int(path.rsplit("/", 2)[1].removeprefix("version=")): path
+                for path in finished(spark, table_dir, "version=*/attempt=*")}
+    versions = [v for v in attempts if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], SELECTION_TABLE_SCHEMA)
+    return spark.read.schema(SELECTION_TABLE_SCHEMA).parquet(attempts[max(versions)])
 
 
 def merge_stream(clicks: DataFrame, table_dir: str, checkpoint: str) -> None:

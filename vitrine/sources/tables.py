@@ -28,12 +28,13 @@ def index_range(spark: SparkSession, n: int) -> DataFrame:
 def require(df: DataFrame, message, broken) -> DataFrame:
     """Fail the job at action time if any row satisfies ``broken``; otherwise pass rows on.
 
-    The check is a filter, so column pruning cannot drop it, and it raises with
-    ``message`` (a string or a Column naming the row and rule) before any result row is
-    returned.
+    The check is a scalar subquery over all of ``df``, which runs before the rows are read. So
+    it sees every row, whatever filter a caller adds, and raises with ``message`` (a string or
+    a Column naming the row and rule) before any result row is returned.
     """
     text = F.lit(message) if isinstance(message, str) else message
-    return df.where(F.when(broken, F.raise_error(text)).isNull())
+    raised = df.agg(F.max(F.when(broken, F.raise_error(text)).cast("string"))).scalar()
+    return df.where(raised.isNull())
 
 
 def load_catalog(spark: SparkSession, path: str, schema, fmt: str = "parquet",
