@@ -132,11 +132,8 @@ def cutting_patterns(demand: np.ndarray, gap: float = 1e-3) -> list[tuple[np.nda
     fits = size // (used + 1)
     basis, inverse = np.diag(fits).astype(float), np.diag(1.0 / fits)
     amounts, costs = wanted / fits, np.ones(rows)
-    for turn in range(50 * rows):
-        if turn % 100 == 99:  # rounding errors add up
-            inverse = np.linalg.inv(basis)
-            amounts = np.maximum(inverse @ wanted, 0)
-        duals = costs @ inverse
+    for _ in range(50 * rows):
+        duals = np.einsum("i,ij->j", costs, inverse)
         spare = int(duals.argmin())
         if duals[spare] < -1e-9:  # better to have room for more pieces of a class than it has
             column, cost = -np.eye(rows)[spare], 0
@@ -147,7 +144,7 @@ def cutting_patterns(demand: np.ndarray, gap: float = 1e-3) -> list[tuple[np.nda
             if worth <= 1 + gap:
                 break
             column, cost = pattern[used], 1
-        change = inverse @ column
+        change = np.einsum("ij,j->i", inverse, column)
         ratios = np.full(rows, np.inf)
         np.divide(amounts, change, out=ratios, where=change > 1e-9)
         leaves = int(ratios.argmin())
@@ -161,7 +158,7 @@ def cutting_patterns(demand: np.ndarray, gap: float = 1e-3) -> list[tuple[np.nda
 
     left = demand.astype(int).copy()
     chosen: Counter[tuple[int, ...]] = Counter()
-    for k in np.argsort(-amounts * costs)[:int(costs.sum())]:
+    for k in sorted(np.flatnonzero(costs), key=lambda k: -amounts[k]):
         pattern = np.zeros(size, int)
         pattern[used] = basis[:, k].round()
         needed = pattern > 0
