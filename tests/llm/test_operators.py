@@ -8,7 +8,6 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
-import zlib
 from pyspark.sql import functions as F
 
 from vitrine.llm import (byte_bpe, licenses, near_copies, nearest, packing, personal_data, ppm,
@@ -111,8 +110,8 @@ def test_byte_model_is_a_distribution_and_learns(spark):
     found = {r.doc_id: r for r in rows.collect()}
     assert found[9].score > found[10].score
     assert (found[9].n_tokens, found[9].n_known, found[0].train_tokens) == (3, 2, 5 * 201)
-    grams = ppm.ByteModel.of(*[np.array(x) for x in zip(*[
-        (int(ppm.key(0, np.uint64(97))), 3), (int(ppm.key(0, np.uint64(32))), 3)])])
+    keys = ppm.key(0, np.array([32, 97], np.uint64))
+    grams = ppm.ByteModel.of(keys, np.array([3, 3]))
     assert grams.log10([b"a"])[0] == pytest.approx(2 * np.log10(3 / 8))
 
 
@@ -174,8 +173,7 @@ def test_kth_highest_and_weights(spark):
     table = spark.createDataFrame([(v,) for v in values], "v double")
     for k in (1, 40, 550):
         assert resampling.kth_highest(table, k) == sorted(values, reverse=True)[k - 1]
-    assert zlib.crc32(resampling.buckets("a b a").tobytes()) == zlib.crc32(
-        resampling.buckets("a b a").tobytes()) and len(resampling.buckets("a b a")) == 5
+    assert len(resampling.buckets("a b a")) == 5
 
 
 def test_pipeline_runs_on_odd_tables(spark, root):
