@@ -115,6 +115,30 @@ def test_byte_model_is_a_distribution_and_learns(spark):
     assert grams.log10([b"a"])[0] == pytest.approx(2 * np.log10(3 / 8))
 
 
+def test_joined_words_score_like_those_in_the_table(spark, monkeypatch):
+    rows = [(i, f"a b a w{i % 7} w{i % 7} new{i} a", i % 3 > 0) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learns boolean")
+    scores = lambda: {r.doc_id: r for r in ppm.score(docs).collect()}
+    whole = scores()
+    monkeypatch.setattr(ppm, "FREQUENT", 2)
+    for doc_id, row in scores().items():
+        assert (row.n_tokens, row.n_known) == (8, 7 + rows[doc_id][2])
+        assert row.base_score == pytest.approx(whole[doc_id].base_score)
+        # A word that comes back outside the table leaves out its share of the corpus.
+        assert whole[doc_id].score - 10 < row.score <= whole[doc_id].score + 1e-9
+
+
+def test_scores_are_finite_if_no_text_learns(spark):
+    docs = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, learns boolean")
+    row, = ppm.score(docs).collect()
+    assert (row.n_known, row.train_tokens) == (0, 0) and np.isfinite(row.score)
+
+
+def test_earlier_occurrences():
+    earlier, times = ppm.occurrences(np.array([5, -1, 5, 5, -1, 2]))
+    assert (earlier.tolist(), times.tolist()) == ([0, 0, 1, 2, 1, 0], [3, 2, 3, 3, 2, 1])
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(3)
     texts = []

@@ -11,6 +11,9 @@ training texts hold, the counts of these contexts cancel out and leave the word'
 the escape from that path has the weight of the words seen once. A new word is then predicted
 in contexts of up to ORDER bytes, and what those would give to words already seen is excluded.
 
+The model adapts to each text: what a text has said so far weighs in as if it followed HISTORY
+words of the corpus, so a word costs less each time it comes back.
+
 Words are counted over all training texts. The most frequent ones are looked up in a broadcast
 table; the others are joined.
 """
@@ -38,6 +41,8 @@ ORDER = 6
 MIN_SHARE = 2.0 ** -21
 #: Words in the broadcast table.
 FREQUENT = 200_000
+#: Words of a text that weigh as much as the corpus when the next one is predicted.
+HISTORY = 1000
 #: Words counted together before a task reports them.
 BLOCK = 2_000_000
 #: What stands for the end of a text; no word holds it.
@@ -64,6 +69,16 @@ def key(order: int, recent: np.ndarray) -> np.ndarray:
     return (recent & np.uint64((1 << 8 * (order + 1)) - 1)) | np.uint64(order << 56)
 
 
+def starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal ``keys`` starts."""
+    return np.flatnonzero(np.append(np.ones(len(keys[:1]), bool), keys[1:] != keys[:-1]))
+
+
+def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of each run of ``values``; the runs start at ``first``."""
+    return np.add.reduceat(values, first) if len(first) else np.zeros(0)
+
+
 @dataclass(frozen=True)
 class ByteModel:
     """``grams``: sorted keys of a context and a byte, with their counts. ``contexts``: sorted
@@ -80,22 +95,24 @@ class ByteModel:
 
     @staticmethod
     def of(grams: np.ndarray, counts: np.ndarray) -> ByteModel:
+        """From keys in any order; counts of equal keys are added up."""
         by_key = np.argsort(grams)
-        grams, counts = grams[by_key], counts[by_key].astype(float)
-        order = (grams >> np.uint64(56)).astype(int)
-        contexts, first = np.unique(grams >> BYTE, return_index=True)
-        distinct = np.diff(np.append(first, len(grams))).astype(float)
-        total = np.add.reduceat(counts, first) if len(first) else np.zeros(0)
-        shorter = np.zeros(len(grams), np.uint64)
+        grams = grams[by_key]
+        first = starts(grams)
+        grams, counts = grams[first], sums(counts[by_key].astype(float), first)
+        first = starts(grams >> BYTE)
+        contexts, distinct = grams[first] >> BYTE, np.diff(np.append(first, len(grams)))
+        shorter_counts, parent = np.zeros(len(grams)), np.arange(len(first))
         for k in range(1, ORDER + 1):
-            here = order == k
-            shorter[here] = key(k - 1, grams[here])
-        below = np.searchsorted(grams, shorter).clip(0, max(0, len(grams) - 1))
-        excluded = np.where(order > 0, counts[below], 0)
-        excluded = np.add.reduceat(excluded, first) if len(first) else excluded
-        parent = np.searchsorted(contexts, shorter[first] >> BYTE).clip(0, max(0, len(first) - 1))
-        return ByteModel(grams, counts, contexts, total, distinct,
-                         total[parent] - excluded, distinct[parent] - distinct)
+            low, high = np.searchsorted(grams, np.array([k, k + 1], np.uint64) << np.uint64(56))
+            shorter = key(k - 1, grams[low:high])
+            shorter_counts[low:high] = counts[np.searchsorted(grams, shorter)]
+            here = slice(*np.searchsorted(first, (low, high)))
+            parent[here] = np.searchsorted(contexts, shorter[first[here] - low] >> BYTE)
+        total = sums(counts, first)
+        return ByteModel(grams, *(x.astype(np.float32) if x.dtype != np.uint64 else x for x in (
+            counts, contexts, total, distinct, total[parent] - sums(shorter_counts, first),
+            distinct[parent] - distinct)))
 
     def log10(self, found: list[bytes]) -> np.ndarray:
         """The log10 probability of each word, the space after it included."""
@@ -186,12 +203,23 @@ def train(counts: DataFrame, ends: int) -> ByteModel:
     learnt = counts.where("learnt > 0").select("word", "learnt")
     size = learnt.agg(F.sum((F.length("word") + 1) * F.col("learnt"))).first()[0] or 0
     rows = (learnt.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= MIN_SHARE * size).toPandas())
+            .where(F.col("n") >= MIN_SHARE * size).toArrow())
     keys, n = grams([END], np.array([ends]))
-    gram = np.concatenate([rows["gram"].to_numpy(np.int64), keys.view(np.int64)]).view(np.uint64)
-    weight = np.concatenate([rows["n"].to_numpy(np.int64), n])
-    gram, place = np.unique(gram, return_inverse=True)
-    return ByteModel.of(gram, np.bincount(place, weight, len(gram)))
+    gram, weight = (np.concatenate([rows.column(name).to_numpy(), last])
+                    for name, last in (("gram", keys.view(np.int64)), ("n", n)))
+    del rows
+    return ByteModel.of(gram.view(np.uint64)[weight > 0], weight[weight > 0])
+
+
+def occurrences(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, how many equal ones stand before it, and how many there are in all."""
+    order = np.argsort(found, kind="stable")
+    first = starts(found[order])
+    sizes = np.diff(np.append(first, len(found)))
+    earlier, times = np.empty_like(order), np.empty_like(order)
+    earlier[order] = np.arange(len(found)) - np.repeat(first, sizes)
+    times[order] = np.repeat(sizes, sizes)
+    return earlier, times
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -199,7 +227,7 @@ def score(docs: DataFrame) -> DataFrame:
 
     Returns for each row: ``doc_id``, ``learns``, ``n_tokens`` (words and one end), ``n_known``
     (tokens that the training texts hold), ``train_tokens``, ``base_score`` (log10 probability
-    under smoothed token frequencies) and ``score`` (under the byte model). A null text is empty:
+    under smoothed token frequencies) and ``score`` (under the adaptive model). A null text is empty:
     its end is its only token. Repeated rows are scored each. If no text learns, every byte
     costs as much as any other."""
     spark = docs.sparkSession
@@ -233,34 +261,51 @@ def score(docs: DataFrame) -> DataFrame:
          - math.log10(train_tokens + once)).alias("own"))
     top = weighed.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     place = {bytes(word): i for i, word in enumerate(top["word"])}
-    table = spark.sparkContext.broadcast((place, top[["known", "base", "own"]].to_numpy(float)))
+    table = spark.sparkContext.broadcast((
+        place, top[["known", "base"]].to_numpy(float), 10 ** top["own"].to_numpy(float)))
     end = np.array([ends > 0, base(ends), (math.log10(ends) if ends else end_bytes)
                     - math.log10(train_tokens + once)])
 
     def add_up(batch: pa.RecordBatch) -> dict:
-        place, values = table.value
-        sums, rare, sizes = np.zeros((batch.num_rows, 3)), [], []
+        place, values, chances = table.value
+        totals, rare, rare_times, sizes = np.zeros((batch.num_rows, 3)), [], [], []
         for i, text in enumerate(t.texts_of(batch)):
             found = t.lower_words(text)
             at = np.fromiter(map(place.get, found, repeat(-1)), np.int64, len(found))
-            sums[i] = values[at[at >= 0]].sum(axis=0) + end
-            rare.append([found[k] for k in np.flatnonzero(at < 0)])
+            frequent, others = at >= 0, np.flatnonzero(at < 0)
+            numbers: dict[bytes, int] = {}
+            at[others] = [-1 - numbers.setdefault(found[k], len(numbers)) for k in others]
+            earlier, times = occurrences(at)
+            # A rare word's chance is joined where it comes first; later its history decides.
+            chance = (earlier == 0).astype(float)
+            chance[frequent] = chances[at[frequent]]
+            heard = HISTORY + np.arange(len(found) + 1)
+            totals[i] = end
+            totals[i, :2] += values[at[frequent]].sum(axis=0)
+            totals[i, 2] += (np.log10(earlier + HISTORY * chance).sum() + math.log10(HISTORY)
+                             - np.log10(heard).sum())
+            new = others[earlier[others] == 0]
+            rare.append([found[k] for k in new])
+            rare_times.append(times[new])
             sizes.append(len(found) + 1)
         return {"doc_id": batch.column("doc_id"), "learns": batch.column("learns"),
-                "n_tokens": sizes, "known": sums[:, 0], "base": sums[:, 1], "own": sums[:, 2],
-                "rare": rare}
+                "n_tokens": sizes, "known": totals[:, 0], "base": totals[:, 1],
+                "own": totals[:, 2], "rare": rare, "times": rare_times}
 
     # Written once: the row numbers must not change between the two uses below.
-    texts = (t.map_batches(docs, add_up, "doc_id long, learns boolean, n_tokens long, "
-                           "known double, base double, own double, rare array<binary>")
+    texts = (t.map_batches(docs, add_up, "doc_id long, learns boolean, n_tokens long, known double, "
+                           "base double, own double, rare array<binary>, times array<long>")
              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    rest = (texts.select("row", F.explode("rare").alias("word"))
-            .join(weighed.select("word", *[F.col(c).cast("double").alias(f"{c}_rest")
-                                           for c in ("known", "base", "own")]), "word")
-            .groupBy("row").agg(*[F.sum(f"{c}_rest").alias(f"{c}_rest")
-                                  for c in ("known", "base", "own")]))
+    rest = (texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
+            .select("row", F.col("r.rare").alias("word"), "r.times")
+            .join(weighed.select("word", F.col("known").cast("double").alias("known_rest"),
+                                 F.col("base").alias("base_rest"), F.col("own").alias("own_rest")),
+                  "word")
+            .groupBy("row").agg(F.sum(F.col("known_rest") * F.col("times")).alias("known_rest"),
+                                F.sum(F.col("base_rest") * F.col("times")).alias("base_rest"),
+                                F.sum("own_rest").alias("own_rest")))
     total = {c: F.col(c) + F.coalesce(f"{c}_rest", F.lit(0.0)) for c in ("known", "base", "own")}
-    return texts.drop("rare").join(rest, "row", "left").select(
+    return texts.drop("rare", "times").join(rest, "row", "left").select(
         "doc_id", "learns", "n_tokens", total["known"].cast("long").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         total["base"].alias("base_score"), total["own"].alias("score"))
