@@ -39,7 +39,7 @@ ORDER = 6
 #: The model keeps what makes up this share of all bytes, in every order, so it has at most
 #: (ORDER + 1) / MIN_SHARE entries.
 MIN_SHARE = 2.0 ** -21
-#: Words in the broadcast table.
+#: Words in the broadcast table, at most.
 FREQUENT = 200_000
 #: Words of a text that weigh as much as the corpus when the next one is predicted.
 HISTORY = 1000
@@ -211,6 +211,20 @@ def train(counts: DataFrame, ends: int) -> ByteModel:
     return ByteModel.of(gram.view(np.uint64)[weight > 0], weight[weight > 0])
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The most frequent rows of ``counts(n, ...)``, at most FREQUENT: all from some frequency
+    on. A sort with a limit would send that many rows of every partition to the driver."""
+    level = F.floor(8 * F.log2("n"))
+    lowest, size = math.inf, 0
+    # At most 8 * 64 levels.
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        size += row["count"]
+        if size > FREQUENT:
+            break
+        lowest = row["level"]
+    return counts.where(level >= F.lit(float(lowest)))
+
+
 def occurrences(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item, how many equal ones stand before it, and how many there are in all."""
     order = np.argsort(found, kind="stable")
@@ -259,10 +273,12 @@ def score(docs: DataFrame) -> DataFrame:
         "word", "n", learnt.alias("known"), "base",
         (F.when(learnt, F.log10("learnt")).otherwise(F.col("bytes") + math.log10(once / unseen))
          - math.log10(train_tokens + once)).alias("own"))
-    top = weighed.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    place = {bytes(word): i for i, word in enumerate(top["word"])}
+    top = frequent_words(weighed).select(
+        "word", F.col("known").cast("double"), "base", "own").toArrow()
+    place = {word: i for i, word in enumerate(top.column("word").to_pylist())}
+    known, log_base, own = (top.column(name).to_numpy() for name in ("known", "base", "own"))
     table = spark.sparkContext.broadcast((
-        place, top[["known", "base"]].to_numpy(float), 10 ** top["own"].to_numpy(float)))
+        place, np.column_stack([known, log_base]), 10 ** own))
     end = np.array([ends > 0, base(ends), (math.log10(ends) if ends else end_bytes)
                     - math.log10(train_tokens + once)])
 
