@@ -112,7 +112,26 @@ def test_byte_model_is_a_distribution_and_learns(spark):
     assert (found[9].n_tokens, found[9].n_known, found[0].train_tokens) == (3, 2, 5 * 201)
     keys = ppm.key(0, np.array([32, 97], np.uint64))
     grams = ppm.ByteModel.of(keys, np.array([3, 3]))
-    assert grams.log10([b"a"])[0] == pytest.approx(2 * np.log10(3 / 8))
+    assert grams.log10(np.array([97, 32], np.uint64)).sum() == pytest.approx(2 * np.log10(3 / 8))
+
+
+def test_chances_of_all_bytes_add_up_to_one():
+    recent = ppm.grams_of(["the cat and the other cat", "that hat"])
+    model = ppm.ByteModel.of(np.concatenate([ppm.key(k, recent) for k in range(ppm.ORDER + 1)]),
+                             np.ones((ppm.ORDER + 1) * len(recent)))
+    for context in (b"he cat", b"zzz ca", b"zzzzzz"):
+        after = np.arange(256, dtype=np.uint64) | np.uint64(int.from_bytes(context) << 8)
+        assert (10 ** model.log10(after)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_order_of_known_words_counts(spark):
+    text = "a small boat sails over the quiet lake while two old men wait at the pier"
+    shuffled = " ".join(random.Random(0).sample(text.split(), len(text.split())))
+    rows = [(i, text, True) for i in range(9)] + [(10, text, False), (11, shuffled, False)]
+    found = {r.doc_id: r for r in ppm.score(spark.createDataFrame(
+        rows, "doc_id long, text string, learns boolean")).collect()}
+    assert found[10].n_known == found[11].n_known
+    assert found[10].score > found[11].score + 5
 
 
 def test_joined_words_score_like_those_in_the_table(spark, monkeypatch):
@@ -124,8 +143,7 @@ def test_joined_words_score_like_those_in_the_table(spark, monkeypatch):
     for doc_id, row in scores().items():
         assert (row.n_tokens, row.n_known) == (8, 7 + rows[doc_id][2])
         assert row.base_score == pytest.approx(whole[doc_id].base_score)
-        # A word that comes back outside the table leaves out its share of the corpus.
-        assert whole[doc_id].score - 10 < row.score <= whole[doc_id].score + 1e-9
+        assert row.score == pytest.approx(whole[doc_id].score)
 
 
 def test_scores_are_finite_if_no_text_learns(spark):
@@ -135,8 +153,7 @@ def test_scores_are_finite_if_no_text_learns(spark):
 
 
 def test_earlier_occurrences():
-    earlier, times = ppm.occurrences(np.array([5, -1, 5, 5, -1, 2]))
-    assert (earlier.tolist(), times.tolist()) == ([0, 0, 1, 2, 1, 0], [3, 2, 3, 3, 2, 1])
+    assert ppm.occurrences(np.array([5, -1, 5, 5, -1, 2])).tolist() == [0, 0, 1, 2, 1, 0]
 
 
 def test_near_copies_equal_brute_force(spark):

@@ -1,21 +1,18 @@
 """Scoring texts with a byte model of the PPM family (prediction by partial matching).
 
-The model predicts each byte of a word from the bytes before it, in the longest context that
-the corpus has shown; an unseen byte costs an escape to the next shorter context, where what
-the longer one could have given is excluded. Contexts begin at the space before a word, so a
-word always has the same code length: the model is trained on, and applied to, the distinct
-words of the corpus, and texts add up the lengths of their words.
-
-The longest context of a byte is all of its word so far. Along the path of a word that the
-training texts hold, the counts of these contexts cancel out and leave the word's own count;
-the escape from that path has the weight of the words seen once. A new word is then predicted
-in contexts of up to ORDER bytes, and what those would give to words already seen is excluded.
-
-The model adapts to each text: what a text has said so far weighs in as if it followed HISTORY
-words of the corpus, so a word costs less each time it comes back.
-
-Words are counted over all training texts. The most frequent ones are looked up in a broadcast
-table; the others are joined.
+The model predicts every byte of a text, and its end, from the ORDER bytes before it, across
+words and lines. An unseen byte costs an escape to the next shorter context, where what the
+longer one could have given is excluded. All contexts of the training texts count, however rare.
+
+The model adapts to each text: what followed a context earlier in the text weighs in as if the
+corpus had shown that context HISTORY times.
+
+The counts never meet in one place. Texts are dealt out in blocks, and each block reports its
+distinct contexts with their next bytes. Those that end in the same bytes come together in one
+part of the model, which has all that an escape can lead to; their chances go back to the blocks.
+
+For comparison, texts are also scored by the smoothed frequencies of their words. The most
+frequent words are looked up in a broadcast table; the others are joined.
 """
 
 from __future__ import annotations
@@ -28,40 +25,47 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vitrine.llm import text as t
 from vitrine.session import checkpoint_root
 
 #: Longest context in bytes. A context, its next byte and the order fit one 64-bit key.
 ORDER = 6
-#: The model keeps what makes up this share of all bytes, in every order, so it has at most
-#: (ORDER + 1) / MIN_SHARE entries.
-MIN_SHARE = 2.0 ** -21
+#: Every part of the model has the contexts up to this length: at most 2 ** 24 counts.
+SHARED = 2
+#: Parts of the model. The last SHARED + 1 bytes of a context decide where it belongs.
+PARTS = 512
+#: Bytes of text that are scored together.
+TEXT_BLOCK = 8_000_000
+#: How often the corpus counts as having shown a context, against its earlier uses in a text.
+HISTORY = 20
 #: Words in the broadcast table, at most.
 FREQUENT = 200_000
-#: Words of a text that weigh as much as the corpus when the next one is predicted.
-HISTORY = 1000
 #: Words counted together before a task reports them.
 BLOCK = 2_000_000
-#: What stands for the end of a text; no word holds it.
-END = b"\n"
+#: Stands before and after each text; UTF-8 never holds it.
+EDGE = b"\xff"
 BYTE = np.uint64(8)
 
 
-def byte_keys(found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte that is predicted (a word's own and the space after it): the number of
-    its word, the length of its longest context, and the last 8 bytes up to it as one number."""
-    buffer = np.frombuffer(b"".join(b" " + word + b" " for word in found), np.uint8)
-    sizes = np.fromiter(map(len, found), np.int64, len(found)) + 2
-    word = np.repeat(np.arange(len(found)), sizes)
-    place = np.arange(len(buffer)) - np.repeat(sizes.cumsum() - sizes, sizes)
-    recent = buffer.astype(np.uint64)
-    for back in range(1, ORDER + 1):
-        recent[back:] |= buffer[:-back].astype(np.uint64) << np.uint64(8 * back)
-    predicted = place > 0
-    return word[predicted], np.minimum(place[predicted], ORDER), recent[predicted]
+def byte_grams(text: str) -> np.ndarray:
+    """For every byte of the text and its end: the ORDER bytes before it and itself, as one
+    number."""
+    buffer = np.frombuffer(EDGE * ORDER + text.encode() + EDGE, np.uint8)
+    recent = np.zeros(len(buffer) - ORDER, np.uint64)
+    for place in range(ORDER + 1):
+        recent <<= BYTE
+        recent |= buffer[place:place + len(recent)]
+    return recent
+
+
+def grams_of(texts: list[str]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *map(byte_grams, texts)])
 
 
 def key(order: int, recent: np.ndarray) -> np.ndarray:
@@ -114,16 +118,13 @@ class ByteModel:
             counts, contexts, total, distinct, total[parent] - sums(shorter_counts, first),
             distinct[parent] - distinct)))
 
-    def log10(self, found: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word, the space after it included."""
-        if not found:
-            return np.zeros(0)
-        word, longest, recent = byte_keys(found)
-        cost = np.zeros(len(word))
-        total, distinct = np.full(len(word), -1.0), np.zeros(len(word))
-        open_ = np.arange(len(word))
+    def log10(self, recent: np.ndarray) -> np.ndarray:
+        """The log10 probability of the last byte of each of ``recent`` after the others."""
+        cost = np.zeros(len(recent))
+        total, distinct = np.full(len(recent), -1.0), np.zeros(len(recent))
+        open_ = np.arange(len(recent))
         for order in range(ORDER, -1, -1):
-            at = open_[longest[open_] >= order]
+            at = open_
             wanted = key(order, recent[at])
             context = np.searchsorted(self.contexts, wanted >> BYTE)
             known = context < len(self.contexts)
@@ -141,11 +142,12 @@ class ByteModel:
             cost[missed[escape]] += np.log10(distinct[missed[escape]] / whole[~hit][escape])
             total[missed] = self.total_after[context[~hit]]
             distinct[missed] = self.distinct_after[context[~hit]]
-            done = np.zeros(len(word), bool)
+            done = np.zeros(len(recent), bool)
             done[at[hit]] = True
             open_ = open_[~done[open_]]
-        cost[open_] -= np.log10(256)  # a byte that no text has shown
-        return np.bincount(word, cost, len(found))
+        if len(open_):  # bytes that no text has shown
+            cost[open_] -= np.log10(256 - np.searchsorted(self.grams, np.uint64(1 << 56)))
+        return cost
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -182,33 +184,88 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt")))
 
 
-def train(counts: DataFrame, ends: int) -> ByteModel:
-    """The byte model of ``counts(word, learnt)`` and ``ends`` ends of text, for new words."""
-
-    def grams(found: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        word, longest, recent = byte_keys(found)
-        keys = np.concatenate([key(k, recent[longest >= k]) for k in range(ORDER + 1)])
-        weight = np.concatenate([weights[word[longest >= k]] for k in range(ORDER + 1)])
-        keys, place = np.unique(keys, return_inverse=True)
-        return keys, np.bincount(place, weight, len(keys)).astype(np.int64)
+def short_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of all contexts up to SHARED bytes with their next byte, in the texts
+    with ``learns``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << 8 * (SHARED + 1), np.int64)
         for batch in batches:
-            if batch.num_rows:
-                keys, n = grams(batch.column("word").to_pylist(),
-                                batch.column("learnt").to_numpy(zero_copy_only=False))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)],
-                                                 names=["gram", "n"])
-
-    learnt = counts.where("learnt > 0").select("word", "learnt")
-    size = learnt.agg(F.sum((F.length("word") + 1) * F.col("learnt"))).first()[0] or 0
-    rows = (learnt.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= MIN_SHARE * size).toArrow())
-    keys, n = grams([END], np.array([ends]))
-    gram, weight = (np.concatenate([rows.column(name).to_numpy(), last])
-                    for name, last in (("gram", keys.view(np.int64)), ("n", n)))
-    del rows
-    return ByteModel.of(gram.view(np.uint64)[weight > 0], weight[weight > 0])
+            found, n = np.unique(grams_of(t.texts_of(batch)) & np.uint64(len(totals) - 1),
+                                 return_counts=True)
+            totals[found.astype(np.int64)] += n
+        found = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])],
+                                         names=["gram", "n"])
+
+    rows = (docs.where("learns").select("text").mapInArrow(count, "gram long, n long")
+            .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
+    recent, n = rows.column("gram").to_numpy().astype(np.uint64), rows.column("n").to_numpy()
+    return (np.concatenate([key(k, recent) for k in range(SHARED + 1)]),
+            np.concatenate([n] * (SHARED + 1)))
+
+
+def dealt_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``byte_grams`` of ``texts(text, learns)`` by part of the model, how often the
+    texts with ``learns`` have each, and where the second and later parts start. The order of the
+    texts does not matter. What both kinds of text hold stands there twice."""
+    learns = texts.column("learns")
+    found, n = np.unique(grams_of(t.texts_of(texts.filter(learns))), return_counts=True)
+    others = np.unique(grams_of(t.texts_of(texts.filter(pc.invert(learns)))))
+    found, n = np.append(found, others), np.append(n, np.zeros(len(others), np.int64))
+    end = (found >> BYTE) & np.uint64((1 << 8 * (SHARED + 1)) - 1)
+    part = (end * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(PARTS)
+    order = np.argsort(part.astype(np.int16), kind="stable")
+    return found[order], n[order].astype(np.uint64), np.searchsorted(part[order], np.arange(1, PARTS))
+
+
+def shrink(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed: first all their lowest bytes, then the next ones."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return pa.compress(planes, "zstd", asbytes=True)
+
+
+def restore(packed: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``shrink`` compressed."""
+    planes = pa.decompress(packed, 8 * size, "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(8, size).T.copy().view(np.uint64).reshape(size)
+
+
+def byte_chances(placed: DataFrame) -> DataFrame:
+    """``(block, part, chances)``: the chances of the ``dealt_grams`` of each block of
+    ``placed(block, text, learns)``."""
+    shared = placed.sparkSession.sparkContext.broadcast(short_grams(placed))
+
+    def count(texts: pa.Table) -> pa.Table:
+        found, n, cuts = dealt_grams(texts)
+        pieces = [[shrink(x) for x in np.split(values, cuts)] for values in (found, n)]
+        return pa.table({"part": pa.array(range(PARTS), pa.int32()),
+                         "block": pa.array([texts.column("block")[0].as_py()] * PARTS, pa.int64()),
+                         "size": pa.array(np.diff([0, *cuts, len(found)]), pa.int64()),
+                         "grams": pa.array(pieces[0], pa.binary()),
+                         "n": pa.array(pieces[1], pa.binary())})
+
+    def predict(rows: pa.Table) -> pa.Table:
+        sizes = rows.column("size").to_pylist()
+        grams, counts = ([restore(x, size) for x, size in
+                          zip(rows.column(name).to_pylist(), sizes, strict=True)]
+                         for name in ("grams", "n"))
+        found, n = np.concatenate(grams), np.concatenate(counts)
+        order = np.argsort(found)
+        first = starts(found[order])
+        found, n = found[order][first], sums(n[order], first)
+        learnt, (keys, short) = n > 0, shared.value
+        model = ByteModel.of(
+            np.concatenate([keys, *(key(k, found[learnt]) for k in range(SHARED + 1, ORDER + 1))]),
+            np.concatenate([short, *[n[learnt]] * (ORDER - SHARED)]))
+        chances = (10 ** model.log10(found)).astype(np.float32)
+        return pa.table({"block": rows.column("block"), "part": rows.column("part"),
+                         "chances": pa.array([chances[np.searchsorted(found, x)].tobytes()
+                                              for x in grams], pa.binary())})
+
+    return (placed.groupBy("block").applyInArrow(
+        count, "part int, block long, size long, grams binary, n binary")
+            .groupBy("part").applyInArrow(predict, "block long, part int, chances binary"))
 
 
 def frequent_words(counts: DataFrame) -> DataFrame:
@@ -225,15 +282,19 @@ def frequent_words(counts: DataFrame) -> DataFrame:
     return counts.where(level >= F.lit(float(lowest)))
 
 
-def occurrences(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each item, how many equal ones stand before it, and how many there are in all."""
+def occurrences(found: np.ndarray) -> np.ndarray:
+    """For each item, how many equal ones stand before it."""
     order = np.argsort(found, kind="stable")
     first = starts(found[order])
-    sizes = np.diff(np.append(first, len(found)))
-    earlier, times = np.empty_like(order), np.empty_like(order)
-    earlier[order] = np.arange(len(found)) - np.repeat(first, sizes)
-    times[order] = np.repeat(sizes, sizes)
-    return earlier, times
+    earlier = np.empty_like(order)
+    earlier[order] = np.arange(len(found)) - np.repeat(first, np.diff(np.append(first, len(found))))
+    return earlier
+
+
+def adapted(recent: np.ndarray, chances: np.ndarray) -> float:
+    """The log10 probability of a text from its ``byte_grams`` and their chances."""
+    return float(np.log10((occurrences(recent) + HISTORY * chances.astype(float))
+                          / (occurrences(recent >> BYTE) + HISTORY)).sum())
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -246,85 +307,63 @@ def score(docs: DataFrame) -> DataFrame:
     costs as much as any other."""
     spark = docs.sparkSession
     checkpoint_root(spark)
+    t.use_short_batches(spark)
     docs = t.empty_as_blank(docs, "doc_id", "learns")
     counts = count_words(docs).checkpoint()
-    ends = docs.where("learns").count()
+    ends, size = docs.agg(F.count_if("learns"), F.sum(F.octet_length("text") + 1)).first()
     words, distinct = counts.where("learnt > 0").agg(F.sum("learnt"), F.count("*")).first()
     train_tokens, distinct = (words or 0) + ends, distinct + (ends > 0)
-    shared = spark.sparkContext.broadcast(train(counts, ends))
-
-    def base(n):
-        return np.log10((n + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
-
-    def weigh(batch: pa.RecordBatch) -> dict:
-        learnt = batch.column("learnt").to_numpy(zero_copy_only=False)
-        return {"word": batch.column("word"), "n": batch.column("n"), "learnt": learnt,
-                "base": base(learnt), "bytes": shared.value.log10(batch.column("word").to_pylist())}
-
-    weighed = t.map_batches(counts.select("word", "n", "learnt"), weigh,
-                            "word binary, n long, learnt long, base double, bytes double"
-                            ).checkpoint()
-    learnt = F.col("learnt") > 0
-    end_bytes = float(shared.value.log10([END])[0])
-    once, seen = weighed.where(learnt).agg(
-        F.count_if(F.col("learnt") == 1), F.sum(F.pow(F.lit(10.0), "bytes"))).first()
-    once, unseen = max(once, 1), max(1e-9, 1 - (seen or 0) - 10 ** end_bytes)
-    weighed = weighed.select(
-        "word", "n", learnt.alias("known"), "base",
-        (F.when(learnt, F.log10("learnt")).otherwise(F.col("bytes") + math.log10(once / unseen))
-         - math.log10(train_tokens + once)).alias("own"))
-    top = frequent_words(weighed).select(
-        "word", F.col("known").cast("double"), "base", "own").toArrow()
-    place = {word: i for i, word in enumerate(top.column("word").to_pylist())}
-    known, log_base, own = (top.column(name).to_numpy() for name in ("known", "base", "own"))
+    smoothed = train_tokens + 0.1 * (distinct + 1)
+    weighed = counts.select("word", "n", (F.col("learnt") > 0).cast("double").alias("known"),
+                            F.log10((F.col("learnt") + 0.1) / smoothed).alias("base"))
+    top = frequent_words(weighed).select("word", "known", "base").toArrow()
     table = spark.sparkContext.broadcast((
-        place, np.column_stack([known, log_base]), 10 ** own))
-    end = np.array([ends > 0, base(ends), (math.log10(ends) if ends else end_bytes)
-                    - math.log10(train_tokens + once)])
-
-    def add_up(batch: pa.RecordBatch) -> dict:
-        place, values, chances = table.value
-        totals, rare, rare_times, sizes = np.zeros((batch.num_rows, 3)), [], [], []
-        for i, text in enumerate(t.texts_of(batch)):
+        {word: i for i, word in enumerate(top.column("word").to_pylist())},
+        np.column_stack([top.column(name).to_numpy() for name in ("known", "base")])))
+    end = np.array([ends > 0, math.log10((ends + 0.1) / smoothed)])
+    schema = StructType.fromDDL("doc_id long, learns boolean, n_tokens long, known double, "
+                                "base double, score double, rare array<binary>, times array<long>")
+
+    def add_up(texts: pa.Table, model: pa.Table) -> pa.Table:
+        place, values = table.value
+        grams, _, _ = dealt_grams(texts)
+        chances = np.frombuffer(b"".join(model.sort_by("part").column("chances").to_pylist()),
+                                np.float32)
+        order = np.argsort(grams)
+        grams, chances = grams[order], chances[order]
+        rows = []
+        for doc_id, learns, text in zip(texts.column("doc_id").to_pylist(),
+                                        texts.column("learns").to_pylist(), t.texts_of(texts),
+                                        strict=True):
             found = t.lower_words(text)
             at = np.fromiter(map(place.get, found, repeat(-1)), np.int64, len(found))
-            frequent, others = at >= 0, np.flatnonzero(at < 0)
-            numbers: dict[bytes, int] = {}
-            at[others] = [-1 - numbers.setdefault(found[k], len(numbers)) for k in others]
-            earlier, times = occurrences(at)
-            # A rare word's chance is joined where it comes first; later its history decides.
-            chance = (earlier == 0).astype(float)
-            chance[frequent] = chances[at[frequent]]
-            heard = HISTORY + np.arange(len(found) + 1)
-            totals[i] = end
-            totals[i, :2] += values[at[frequent]].sum(axis=0)
-            totals[i, 2] += (np.log10(earlier + HISTORY * chance).sum() + math.log10(HISTORY)
-                             - np.log10(heard).sum())
-            new = others[earlier[others] == 0]
-            rare.append([found[k] for k in new])
-            rare_times.append(times[new])
-            sizes.append(len(found) + 1)
-        return {"doc_id": batch.column("doc_id"), "learns": batch.column("learns"),
-                "n_tokens": sizes, "known": totals[:, 0], "base": totals[:, 1],
-                "own": totals[:, 2], "rare": rare, "times": rare_times}
-
+            rare = Counter(found[k] for k in np.flatnonzero(at < 0))
+            known, base = end + values[at[at >= 0]].sum(axis=0)
+            recent = byte_grams(text)
+            rows.append((doc_id, learns, len(found) + 1, known, base,
+                         adapted(recent, chances[np.searchsorted(grams, recent)]),
+                         list(rare), list(rare.values())))
+        columns = zip(*rows) if rows else [[]] * len(schema)
+        return pa.table([pa.array(column, field.type) for column, field in
+                         zip(columns, to_arrow_schema(schema), strict=True)], schema.names)
+
+    blocks = -(-(size or 1) // TEXT_BLOCK)
+    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     # Written once: the row numbers must not change between the two uses below.
-    texts = (t.map_batches(docs, add_up, "doc_id long, learns boolean, n_tokens long, known double, "
-                           "base double, own double, rare array<binary>, times array<long>")
+    texts = (placed.groupBy("block").cogroup(byte_chances(placed).groupBy("block"))
+             .applyInArrow(add_up, schema)
              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     rest = (texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
             .select("row", F.col("r.rare").alias("word"), "r.times")
-            .join(weighed.select("word", F.col("known").cast("double").alias("known_rest"),
-                                 F.col("base").alias("base_rest"), F.col("own").alias("own_rest")),
-                  "word")
+            .join(weighed.select("word", F.col("known").alias("known_rest"),
+                                 F.col("base").alias("base_rest")), "word")
             .groupBy("row").agg(F.sum(F.col("known_rest") * F.col("times")).alias("known_rest"),
-                                F.sum(F.col("base_rest") * F.col("times")).alias("base_rest"),
-                                F.sum("own_rest").alias("own_rest")))
-    total = {c: F.col(c) + F.coalesce(f"{c}_rest", F.lit(0.0)) for c in ("known", "base", "own")}
+                                F.sum(F.col("base_rest") * F.col("times")).alias("base_rest")))
+    total = {c: F.col(c) + F.coalesce(f"{c}_rest", F.lit(0.0)) for c in ("known", "base")}
     return texts.drop("rare", "times").join(rest, "row", "left").select(
         "doc_id", "learns", "n_tokens", total["known"].cast("long").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        total["base"].alias("base_score"), total["own"].alias("score"))
+        total["base"].alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
