@@ -34,7 +34,7 @@ OPERATORS = {
     "measure": quality.measure,
     "score": lambda d: ppm.score(d.withColumn("learns", F.lit(True))),
     "licences": licenses.find_licenses,
-    "copies": near_copies.near_copies,
+    "copies": lambda d: near_copies.near_copies(d, 2),
     "personal": personal_data.find_personal_data,
 }
 
@@ -156,7 +156,8 @@ def test_earlier_occurrences():
     assert ppm.occurrences(np.array([5, -1, 5, 5, -1, 2])).tolist() == [0, 0, 1, 2, 1, 0]
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_copies_equal_brute_force(spark, length):
     rng = random.Random(3)
     texts = []
     for _ in range(12):
@@ -166,7 +167,7 @@ def test_near_copies_equal_brute_force(spark):
             for _ in range(rng.randint(0, 4)):
                 copy[rng.randrange(len(copy))] = f"v{rng.randrange(50)}"
             texts.append(" ".join(copy))
-    sets = [set(near_copies.shingles(text).tolist()) for text in texts]
+    sets = [set(near_copies.shingles(text, length).tolist()) for text in texts]
     group = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
@@ -174,10 +175,19 @@ def test_near_copies_equal_brute_force(spark):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.component_id for r in near_copies.near_copies(docs).collect()}
+    found = {r.doc_id: r.component_id for r in near_copies.near_copies(docs, length).collect()}
     assert found == dict(enumerate(group))
 
 
+def test_edited_texts_are_no_copies_in_a_corpus(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = [f"v{i}" if i % 25 == 12 else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words))],
+                                 "doc_id long, text string")
+    assert {r.doc_id for r in near_copies.keep_one_of_each(spark, docs, "").collect()} == {1, 2}
+    assert near_copies.near_copies(docs, 2).where("kept").count() == 1
+
+
 def test_personal_data_in_common_and_rare_forms(spark):
     text = ("mail a.b@c.example.com, ip 10.2.3.4 not 999.1.1.1, card 4111 1111 1111 1111 "
             "call +1 (212) 555-0147 or (646) 555-0102 since version 2.0")  # made up for the test

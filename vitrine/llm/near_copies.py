@@ -1,6 +1,6 @@
 """Groups of documents that are copies or near copies of each other.
 
-A text is the set of its pairs of neighbouring words. Signatures come from circulant MinHash:
+A text is the set of its runs of neighbouring words, of a given length. Signatures come from circulant MinHash:
 one permutation scatters the set, and a second one, shifted by one place for each coordinate,
 gives all coordinates. Documents that agree in a band of coordinates are candidates, and the
 full sets decide. Equal sets are merged before that, so copies cost nothing.
@@ -56,23 +56,25 @@ class Circulant:
         return keys ^ (keys >> np.uint64(31))
 
 
-def shingles(text: str) -> np.ndarray:
-    """Sorted hashes of the distinct pairs of neighbouring words, A to Z in lower case. A
-    single word is a shingle of its own; a text without words has none."""
-    hashes = t.hash_words(t.lower_words(text))
-    if len(hashes) > 1:
-        hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
+def shingles(text: str, length: int) -> np.ndarray:
+    """Sorted hashes of the distinct runs of ``length`` neighbouring words, A to Z in lower case.
+    A shorter text is one shingle; a text without words has none."""
+    words = t.hash_words(t.lower_words(text))
+    length = min(length, len(words))
+    hashes = words[:len(words) - length + 1] if length else words
+    for place in range(1, length):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[place:place + len(hashes)]
         hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
     return np.unique(hashes)
 
 
-def sign(docs: DataFrame) -> DataFrame:
+def sign(docs: DataFrame, length: int) -> DataFrame:
     """``(doc_id, n_shingles, same, bands)``: ``same`` is equal for equal sets, and null, like
     ``bands``, for empty ones."""
 
     def run(batch: pa.RecordBatch) -> dict:
         circulant = t.kept_by_worker("circulant", Circulant)
-        sets = [shingles(text) for text in t.texts_of(batch)]
+        sets = [shingles(text, length) for text in t.texts_of(batch)]
         return {"doc_id": batch.column("doc_id"), "n_shingles": [len(s) for s in sets],
                 "same": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                 "bands": [circulant.bands(s).view(np.int64) if len(s) else None for s in sets]}
@@ -81,20 +83,21 @@ def sign(docs: DataFrame) -> DataFrame:
                          "doc_id long, n_shingles long, same binary, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, ids: DataFrame, length: int) -> DataFrame:
     """``(id, s)``: the shingles of the documents in ``ids(doc_id)``."""
 
     def run(batch: pa.RecordBatch) -> dict:
         return {"id": batch.column("doc_id"),
-                "s": [shingles(text).view(np.int64) for text in t.texts_of(batch)]}
+                "s": [shingles(text, length).view(np.int64) for text in t.texts_of(batch)]}
 
     return t.map_batches(t.empty_as_blank(docs, "doc_id").join(ids, "doc_id", "left_semi"), run,
                          "id long, s array<long>")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirm(pairs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose full sets are similar enough."""
-    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = shingle_sets(docs, ids, length)
     shared = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
@@ -126,7 +129,8 @@ def links_across(members: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def remaining_links(shared: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+def remaining_links(shared: DataFrame, groups: DataFrame, docs: DataFrame,
+                    length: int) -> DataFrame:
     """Links between different components of ``groups`` inside a family. ``shared(x, y)``: a
     text and one that it shares a band with."""
     families = connected_components(shared.select(F.col("x").alias("a"), F.col("y").alias("b")))
@@ -140,7 +144,7 @@ def remaining_links(shared: DataFrame, groups: DataFrame, docs: DataFrame) -> Da
     members = placed.join(mixed, "family").checkpoint()
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (members.withColumnRenamed("node", "id")
-             .join(shingle_sets(docs, members.select(F.col("node").alias("doc_id"))), "id")
+             .join(shingle_sets(docs, members.select(F.col("node").alias("doc_id")), length), "id")
              .withColumn("own", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
@@ -155,14 +159,15 @@ def pairs_of(rows: DataFrame) -> DataFrame:
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs(doc_id, text)``.
+def near_copies(docs: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs(doc_id, text)``, by
+    shingles of ``length`` words.
 
     A text without words, or null, is linked with nothing. Rows that repeat an id are copies of
     one document if their texts are equal. Other columns are ignored; an empty table gives an
     empty result."""
     checkpoint_root(docs.sparkSession)
-    signed = sign(docs).checkpoint()
+    signed = sign(docs, length).checkpoint()
     texts = signed.where("same IS NOT NULL").groupBy("same").agg(
         F.min("doc_id").alias("x"), F.any_value("n_shingles").alias("nx"),
         F.any_value("bands").alias("bands"))
@@ -172,10 +177,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
                     F.count("*").alias("size")).where("size > 1")
                .select("band", "key", F.col("l.x").alias("y"), F.col("l.nx").alias("ny")))
     grouped = members.join(leaders, ["band", "key"]).checkpoint()
-    links = confirm(pairs_of(grouped).checkpoint(), docs).checkpoint()
+    links = confirm(pairs_of(grouped).checkpoint(), docs, length).checkpoint()
     groups = connected_components(links)
 
-    more = remaining_links(grouped.select("x", "y").where("x != y").distinct(), groups, docs)
+    more = remaining_links(grouped.select("x", "y").where("x != y").distinct(), groups, docs,
+                           length)
     groups = connected_components(links.union(more))
 
     named = texts.select("same", "x").join(groups.withColumnRenamed("node", "x"), "x", "left")
@@ -186,11 +192,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The group of every document, and whether it is the one that stays."""
-    return near_copies(t.read_documents(spark, base_dir))
+    """The group of every document by pairs of words, and whether it is the one that stays."""
+    return near_copies(t.read_documents(spark, base_dir), 2)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns as they are."""
-    dropped = near_copies(docs).where("NOT kept").select("doc_id")
+    """The rows of ``docs`` that stay, with their columns as they are. Runs of five words tell
+    edited texts from copies."""
+    dropped = near_copies(docs, 5).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
