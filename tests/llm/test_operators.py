@@ -103,6 +103,18 @@ def test_quality_measures_and_cutoffs():
     assert quality.choose_cutoff(good, bad, 0.01, 0.01) == 10
 
 
+def test_small_languages_share_their_cutoffs(spark):
+    assert quality.large_enough([2000, 500, 400], 0.02, 0.05) == 1
+    clean, symbols = (100, 500, 0, 0, 0, 10, 0), (100, 500, 100, 0, 0, 10, 0)
+    rows = [(i, ("en", "fr", "de", "es")[i % 4 if i < 2000 else 0], *clean) for i in range(4000)]
+    rows += [(4000 + i, "fr", *symbols) for i in range(50)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, " + ", ".join(
+        f"{name} long" for name in quality.MEASURES))
+    labels = measured.selectExpr("doc_id", "int(doc_id < 4000) AS quality")
+    judged = quality.judge(measured, quality.fit_cutoffs(measured, labels))
+    assert {r.doc_id for r in judged.where("NOT kept").collect()} == set(range(4000, 4050))
+
+
 def test_byte_model_is_a_distribution_and_learns(spark):
     text = "the cat and the other cat sat on that mat "
     rows = [(i, text * 20, True) for i in range(5)] + [(9, "the hat", False), (10, "zqx xqz", False)]

@@ -1,7 +1,8 @@
 """Quality rules whose cutoffs carry a guarantee against false rejection.
 
 Each rule rejects texts in which some share (of symbols, repeated lines, ...) passes a cutoff.
-Labelled documents that are good set the cutoffs, for each language apart. For a cutoff, the
+Labelled documents that are good set the cutoffs, for each language that has enough of them
+apart, and for all others together. For a cutoff, the
 hypothesis "it rejects more than ``risk`` of the good documents" is tested with the exact
 binomial distribution. Cutoffs are tested from the mildest on, until one fails; the error level
 is split among the rules and languages, so with probability 1 - ``error`` every chosen cutoff
@@ -40,7 +41,8 @@ RISK = 0.02
 ERROR = 0.05
 #: Cutoffs are multiples of 1 / STEPS.
 STEPS = 200
-#: Languages with cutoffs of their own, by labelled documents; the others share theirs.
+#: Languages with cutoffs of their own, at most. Those with too few good documents for the test,
+#: and all beyond this number, share theirs.
 STRATA = 200
 #: Bad documents that a rule must catch for each good one it loses.
 PRICE = 20
@@ -101,6 +103,14 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, risk: float, error: float)
     return chosen
 
 
+def large_enough(sizes: list[int], risk: float, error: float) -> int:
+    """How many of the largest groups, with ``sizes`` good documents in falling order, can pass
+    the test if each has cutoffs of its own and one more group has the others."""
+    fits = (lower_tail(size, 0, risk / len(RULES)) <= error / ((number + 2) * len(RULES))
+            for number, size in enumerate(sizes))
+    return next((number for number, fit in enumerate(fits) if not fit), len(sizes))
+
+
 def steps(rule: str):
     """A rule's share as a whole number of steps, rounded up; 0 where there is nothing to share."""
     return F.least(F.ceil(F.coalesce(F.expr(RULES[rule].replace(" / ", f" * {STEPS} / nullif(")
@@ -123,8 +133,11 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
               .groupBy("lang", "rule", "step")
               .agg(F.count_if(F.col("quality") == 1).alias("good"),
                    F.count_if(F.col("quality") != 1).alias("bad")).checkpoint())
-    sizes = judged.groupBy("lang").agg(F.sum("good").alias("n")).where("lang IS NOT NULL")
-    own = [row[0] for row in sizes.orderBy(F.desc("n"), "lang").limit(STRATA).collect()]
+    # Every document has a step under each rule, so one rule counts them.
+    sizes = (judged.where(F.col("rule") == next(iter(RULES))).where("lang IS NOT NULL")
+             .groupBy("lang").agg(F.sum("good").alias("n"))
+             .orderBy(F.desc("n"), "lang").limit(STRATA).collect())
+    own = [row["lang"] for row in sizes[:large_enough([row["n"] for row in sizes], risk, error)]]
     pooled = judged.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")))
     # At most (STRATA + 1) * rules * (STEPS + 1) rows, whatever the number of documents.
     counts = {(lang, rule): np.zeros((2, STEPS + 1), int) for lang in [*own, None] for rule in RULES}
