@@ -231,6 +231,13 @@ def test_nearest_equal_brute_force(spark):
     assert sorted(found) == wanted
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.0])] * 50 + [(i, [-1.0, i / 8]) for i in range(2, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, "vec_id = 0", 5).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+
+
 def test_kth_highest_and_weights(spark):
     values = [float(x) for x in np.random.default_rng(1).normal(size=500)] + [2.0] * 50
     table = spark.createDataFrame([(v,) for v in values], "v double")

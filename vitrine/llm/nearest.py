@@ -82,7 +82,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int, pivots: int = PIVOTS) ->
     finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
     sound = (vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL").where(finite)
              .select("vec_id", F.expr(is_query).alias("asks"),
-                     F.col("embedding").cast("array<double>").alias("v")))
+                     F.col("embedding").cast("array<double>").alias("v"))
+             .dropDuplicates(["vec_id"]))
     chosen = sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("v").toArrow()
     centres = np.unique(np.floor(SCALE * matrix(chosen.column("v").combine_chunks())), axis=0)
     shared = spark.sparkContext.broadcast(centres)
