@@ -217,6 +217,21 @@ def test_licences_in_comments_and_lines():
     assert not list(licenses.known_sentences("he was released under the mit license"))
 
 
+@pytest.mark.parametrize("text, wanted", [
+    ("This project is licensed under the MIT License", ["MIT"]),
+    ("Copyright 2024 X, licensed under the Apache License, Version 2.0", ["Apache-2.0"]),
+    ("GNU General Public License v3.0", ["GPL-3.0"]),
+    ("// SPDX-License-Identifier: Apache-2.0 OR MIT\nint x;", ["Apache-2.0", "MIT"]),
+    ("/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */", ["GPL-2.0"]),
+    ("MIT License\n\nReleased under the MIT License.", ["MIT"]),
+    ("This project is not licensed under the MIT License", []),
+    ("The MIT License is short.", []),
+])
+def test_usual_licence_notices(text, wanted):
+    found = licenses.match_rules(list(licenses.known_sentences(text)))
+    assert [r[0] for r in found] == wanted
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.integers(-9, 9, 6) / 8]) for i in range(300)]

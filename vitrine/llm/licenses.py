@@ -77,12 +77,46 @@ RULES = [
     ("CC0-{v}", ["cc-zero"]),
     ("Unlicense", ["unlicense"]),
 ]
-#: Every sentence above holds one of these, so a text without them has none.
-ANCHORS = ("licens", "permission", "redistribution", "unencumbered")
+#: What licences are called, in a notice ("available under the ...") or as a line of its own.
+NAMES = {
+    "MIT": ["mit license", "mit license (mit)", "mit"],
+    "Apache-{v}": ["apache license, version {v}", "apache license {v}", "apache {v}"],
+    "Apache-2.0": ["apache-2.0 license", "apache-2.0"],
+    "GPL-{v}": ["gnu general public license, version {v}", "gnu general public license {v}",
+                "gnu gpl version {v}", "gnu gpl {v}", "gpl version {v}", "gpl {v}"],
+    "GPL-3": ["gplv3", "gnu gplv3"],
+    "GPL-2": ["gplv2", "gnu gplv2"],
+    "LGPL-{v}": ["gnu lesser general public license, version {v}",
+                 "gnu lesser general public license {v}", "gnu lgpl {v}", "lgpl {v}"],
+    "AGPL-{v}": ["gnu affero general public license, version {v}",
+                 "gnu affero general public license {v}", "gnu agpl {v}", "agpl {v}"],
+    "MPL-{v}": ["mozilla public license, version {v}", "mozilla public license {v}", "mpl {v}"],
+    "BSD-3-Clause": ["bsd 3-clause license", "3-clause bsd license", "new bsd license"],
+    "BSD-2-Clause": ["bsd 2-clause license", "2-clause bsd license", "simplified bsd license"],
+    "ISC": ["isc license"],
+    "CC-BY-NC-{v}": ["cc by-nc {v}", "creative commons attribution-noncommercial {v}"],
+    "CC-BY-SA-{v}": ["cc by-sa {v}", "creative commons attribution-sharealike {v}"],
+    "CC-BY-{v}": ["cc by {v}", "creative commons attribution {v}"],
+    "CC0-{v}": ["cc0 {v}"],
+    "Unlicense": ["unlicense"],
+}
+#: Words that begin a notice, whatever leads up to them in the sentence.
+GRANTS = ("licensed", "released", "distributed", "available", "published")
+#: In the words before a notice, these say that it grants nothing.
+DENIALS = {"he", "she", "who", "not", "never", "isn't", "wasn't", "aren't", "cannot", "longer"}
+RULES += [("{v}", ["spdx"]), *((licence, [f"{licence} notice"]) for licence in NAMES)]
+#: A line with a mere name counts unless the text states that licence in another way.
+TITLES = {f"{licence} title": licence for licence in NAMES}
+SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+SPDX = re.compile(rf"SPDX-License-Identifier:\s*({SPDX_ID}(?:\s+(?:OR|AND|WITH)\s+{SPDX_ID})*)", re.I)
+SPDX_PART = re.compile(r"(WITH\s+)?([A-Za-z0-9][A-Za-z0-9.+-]*)", re.I)
+#: Every notice holds one of these, so a text without them has none.
+ANCHORS = ("licens", "permission", "redistribution", "unencumbered", "under", "gpl", "apache", "mit",
+           "cc0", "cc by", "mpl")
 #: Signs that may surround a word: punctuation, quotation marks and those that open comments.
 AROUND = "\"'“”‘’`.,;:!?()[]<>#/*%-"
 WORD = re.compile(r"\S+")
-VERSION = re.compile(r"[0-9]+(\.[0-9]+)*")
+VERSION = re.compile(r"v?[0-9]+(\.[0-9]+)*")
 
 
 def normal(word: str) -> str:
@@ -93,11 +127,15 @@ def normal(word: str) -> str:
 def sentence_tree() -> dict:
     """The known sentences as a tree of words. The key None holds the identifier at an end."""
     tree: dict = {}
-    for name, sentence in SENTENCES.items():
+    notices = [(f"{licence} notice", f"{grant} under {the}{called}") for licence, names in NAMES.items()
+               for called in names for grant in GRANTS for the in ("", "the ", "the terms of the ")]
+    titles = [(f"{licence} title", the + called) for licence, names in NAMES.items()
+              for called in names if "license" in called for the in ("", "the ")]
+    for name, sentence in [*SENTENCES.items(), *notices, *titles]:
         node = tree
         for word in sentence.split(" "):
             node = node.setdefault("{v}" if "{v}" in word else normal(word), {})
-        node[None] = name
+        node.setdefault(None, name)
     return tree
 
 
@@ -106,27 +144,35 @@ TREE = sentence_tree()
 
 def known_sentences(text: str) -> Iterator[tuple[str, str, int, int]]:
     """``(identifier, version, start, end)`` of each known sentence, in order. It must begin the
-    text or a line, or follow the end of a sentence; of two that fit, the longer counts."""
+    text or a line, or follow the end of a sentence; of two that fit, the longer counts. Other
+    words may lead up to one of GRANTS. A title must fill its line."""
     lowered = text.lower()
     if not any(anchor in lowered for anchor in ANCHORS):
         return
     words = [(word, m.start(), m.end()) for m in WORD.finditer(text) if (word := normal(m[0]))]
-    i = 0
+    i, granted = 0, True
     while i < len(words):
         found = None
         gap = text[words[i - 1][2] - 1:words[i][1]] if i else "\n"
-        if words[i][0] in TREE and ("\n" in gap or gap[0] in ".!?:;"):
+        begins = "\n" in gap or gap[0] in ".!?:;"
+        granted = (granted or begins) and words[i][0] not in DENIALS
+        if words[i][0].startswith("spdx-license") and (stated := SPDX.match(text, words[i][1])):
+            for part in SPDX_PART.finditer(text, *stated.span(1)):
+                if not part[1] and part[2].upper() not in ("OR", "AND"):
+                    yield "spdx", part[2].rstrip(".-"), words[i][1], part.end()
+        if words[i][0] in TREE and (begins or granted and words[i][0] in GRANTS):
             node, k, version = TREE, i, ""
             while k < len(words):
                 word = words[k][0]
                 if word in node:
                     node = node[word]
                 elif "{v}" in node and VERSION.fullmatch(word):
-                    node, version = node["{v}"], word
+                    node, version = node["{v}"], word.lstrip("v")
                 else:
                     break
                 k += 1
-                if None in node:
+                after = text[words[k - 1][2]:words[k][1]] if k < len(words) else "\n"
+                if None in node and (node[None] not in TITLES or "\n" in after):
                     found = node[None], version, words[i][1], words[k - 1][2], k
         if found:
             yield found[:4]
@@ -150,6 +196,10 @@ def match_rules(sentences: list[tuple[str, str, int, int]]) -> list[tuple]:
             version = next((v for _, v, _, _ in used if v), "")
             found.append((licence.replace("{v}", version), names, used[0][2], used[-1][3]))
             left = [sentence for sentence in left if sentence not in used]
+    for name, version, start, end in left:
+        licence = TITLES.get(name, "").replace("{v}", version)
+        if licence and all(licence != rule[0] for rule in found):
+            found.append((licence, [name], start, end))
     return sorted(found, key=lambda rule: rule[2])
 
 
