@@ -146,6 +146,15 @@ def test_order_of_known_words_counts(spark):
     assert found[10].score > found[11].score + 5
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    filler = "the cat sat on that mat " * 21_000
+    rows = [(i, filler, True) for i in range(10)] + [
+        (10, "qzxwvk", True), (11, "qzxwvkj", False), (12, "kvwxzqj", False)]
+    found = {r.doc_id: r for r in ppm.score(spark.createDataFrame(
+        rows, "doc_id long, text string, learns boolean")).collect()}
+    assert found[11].score > found[12].score + 2
+
+
 def test_joined_words_score_like_those_in_the_table(spark, monkeypatch):
     rows = [(i, f"a b a w{i % 7} w{i % 7} new{i} a", i % 3 > 0) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learns boolean")
