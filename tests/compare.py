@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 
 TABLES = ("showcase_projects", "showcase_stack", "showcase_experiences", "showcase_lists",
-          "visits", "tab_clicks")
+          "visits", "tab_clicks", "project_changes")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

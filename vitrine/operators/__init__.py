@@ -20,13 +20,14 @@ from vitrine.operators.entries import (
     project_fields,
     with_position,
 )
-from vitrine.operators.ordered import max_before, rank_within, scan_within
+from vitrine.operators.ordered import running_max, scan_within, time_slot
 from vitrine.operators.selection import current_selection, flag_active, selected_detail
 
 __all__ = [
     "ENTRY_ORDER", "EVENT_ORDER", "clicked_session_positions", "counting_clicks",
     "current_selection", "flag_active", "selected_detail",
     "distinct_entries", "distinct_events", "event_arrivals", "explode_named_lists",
-    "explode_ordered", "item_at", "latest_click_struct", "latest_clicks", "max_before",
-    "positioned_entries", "positioned_wide_entries", "project_fields", "rank_within", "scan_within", "with_position",
+    "explode_ordered", "item_at", "latest_click_struct", "latest_clicks",
+    "positioned_entries", "positioned_wide_entries", "project_fields",
+    "running_max", "scan_within", "time_slot", "with_position",
 ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import first_problem
 from vitrine.operators.clicks import counting_clicks, distinct_events, event_arrivals
-from vitrine.operators.ordered import max_before
+from vitrine.operators.ordered import running_max
 from vitrine.session import shared_dir
 from vitrine.sources.outputs import write_run
 from vitrine.sources.tables import read_table
@@ -24,10 +24,8 @@ def late_arrivals(clicks: DataFrame) -> DataFrame:
     A click is late exactly when the greatest (ts, event_id) among the session's clicks
     that arrived strictly earlier is greater than its own; that click is the newest one
     that overtook it. Arrival is the earliest ``received_at`` over an event's copies."""
-    arrivals = (event_arrivals(counting_clicks(clicks))
-                .withColumn("_arrival", F.unix_micros("received_at")))
-    scanned = max_before(arrivals, ["session_id"], "_arrival",
-                         F.struct("ts", "event_id", "pos"), "_newer")
+    scanned = running_max(event_arrivals(counting_clicks(clicks)), ["session_id"], "received_at",
+                          F.struct("ts", "event_id", "pos"), "_newer")
     newer = F.struct(F.col("_newer.ts"), F.col("_newer.event_id"))
     return (scanned.where(newer > F.struct("ts", "event_id"))
             .select("event_id", "session_id", "ts", "received_at",

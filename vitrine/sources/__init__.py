@@ -4,6 +4,7 @@ from vitrine.sources.schemas import (
     EXPERIENCES_SCHEMA,
     LIST_NAMES,
     LISTS_SCHEMA,
+    PROJECT_CHANGES_SCHEMA,
     PROJECTS_SCHEMA,
     SCHEMAS,
     STACK_SCHEMA,
@@ -14,7 +15,7 @@ from vitrine.sources.schemas import (
 from vitrine.sources.tables import index_range, load_catalog, read_table, require, table_path
 
 __all__ = [
-    "EXPERIENCES_SCHEMA", "LIST_NAMES", "LISTS_SCHEMA", "PROJECTS_SCHEMA", "SCHEMAS",
+    "EXPERIENCES_SCHEMA", "LIST_NAMES", "LISTS_SCHEMA", "PROJECT_CHANGES_SCHEMA", "PROJECTS_SCHEMA", "SCHEMAS",
     "STACK_SCHEMA", "TAB_CLICKS_SCHEMA", "VISITS_SCHEMA", "VISUAL_KINDS",
     "index_range", "load_catalog", "read_table", "require", "table_path",
 ]

@@ -1,4 +1,4 @@
-"""Declared schemas of the showcase catalogs, the visit table and the click log.
+"""Declared schemas of the showcase catalogs, their change log, the visits and the click log.
 
 Every catalog table carries ``entry_id`` (one catalog entry; repeated rows with the same id
 are identical re-exports), ``catalog_id`` (the site) and ``list_order`` (the author's sort
@@ -79,6 +79,14 @@ TAB_CLICKS_SCHEMA = T.StructType([
     _field("pos", T.IntegerType()),
 ])
 
+PROJECT_CHANGES_SCHEMA = T.StructType([
+    _field("change_id", T.LongType()),
+    _field("catalog_id", _TEXT),
+    _field("entry_id", T.LongType()),
+    _field("exported_at", T.TimestampType()),
+    _field("list_order", T.IntegerType()),
+])
+
 SCHEMAS = {
     "showcase_projects": PROJECTS_SCHEMA,
     "showcase_stack": STACK_SCHEMA,
@@ -86,6 +94,7 @@ SCHEMAS = {
     "showcase_lists": LISTS_SCHEMA,
     "visits": VISITS_SCHEMA,
     "tab_clicks": TAB_CLICKS_SCHEMA,
+    "project_changes": PROJECT_CHANGES_SCHEMA,
 }
 
 # Mock-up kinds a project may name in ``visual``.
