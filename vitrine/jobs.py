@@ -6,7 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import catalog, click_quality, ingest, panels, selection, snapshot
+from vitrine.plans import (
+    catalog,
+    click_quality,
+    ingest,
+    panels,
+    placements,
+    selection,
+    sites,
+    snapshot,
+)
 from vitrine.streaming import clicks as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -44,7 +53,18 @@ JOBS: dict[str, Job] = {
     "invalid_selections": panels.invalid_selections,
     "selected_entry_popularity": panels.selected_entry_popularity,
     "entry_reach": panels.entry_reach,
+    # what visitors saw
+    "placement_history": placements.placement_history,
+    "clicks_as_seen": placements.clicks_as_seen,
+    "placement_click_rates": placements.placement_click_rates,
+    "project_appeal": placements.project_appeal,
+    "monthly_site_report": placements.monthly_site_report,
+    # reports on sites
+    "daily_site_traffic": sites.daily_site_traffic,
+    "stale_sites": sites.stale_sites,
+    "skill_evidence": sites.skill_evidence,
     # data quality
+    "catalog_audit": sites.catalog_audit,
     "late_clicks": click_quality.late_clicks,
     "redelivered_events": click_quality.redelivered_events,
     "unusable_clicks": click_quality.unusable_clicks,

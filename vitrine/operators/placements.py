@@ -2,9 +2,9 @@
 
 A change row says that an entry stands in its site's list with a sort key from a moment on, or
 that it was withdrawn. An entry's position also moves when its neighbours do, so positions are
-worked out for whole lists: every moment at which something in a site's log really changed starts
-a new *version* of its list, numbered from 1. A version's list is ranked on its own, so a site
-with a long log spreads over as many tasks as it has versions.
+worked out for whole lists: every export of a site starts a new *version* of its list, numbered
+from 1. A version's list is ranked on its own, so a site with a long log spreads over as many tasks
+as it has versions.
 """
 
 from __future__ import annotations
@@ -38,28 +38,20 @@ def newest_writes(changes: DataFrame) -> DataFrame:
             .select(*ENTRY, "_write.list_order", "_write.exported_at", "_write.change_id"))
 
 
-def moves(changes: DataFrame) -> DataFrame:
-    """The writes that gave an entry another sort key, listed it or withdrew it."""
-    slot = time_slot("exported_at", LOG_SLOT)
-    return (scan_within(entry_writes(changes), ENTRY, ["exported_at"],
-                        previous=("list_order", "_was", None), slot=slot)
-            .where(~F.col("list_order").eqNullSafe(F.col("_was"))).drop("_was"))
-
-
-def list_versions(moved: DataFrame) -> DataFrame:
-    """``(catalog_id, version, exported_at)``: the moments at which each site's list changed."""
-    return scan_within(moved.select("catalog_id", "exported_at").distinct(), ["catalog_id"],
+def list_versions(writes: DataFrame) -> DataFrame:
+    """``(catalog_id, version, exported_at)``: the exports of each site in order."""
+    return scan_within(writes.select("catalog_id", "exported_at").distinct(), ["catalog_id"],
                        ["exported_at"], rank=("version", 1), slot=time_slot("exported_at", LOG_SLOT))
 
 
-def version_lists(moved: DataFrame, versions: DataFrame) -> DataFrame:
+def version_lists(writes: DataFrame, versions: DataFrame) -> DataFrame:
     """``(catalog_id, version, pos, entry_id)``: every version's whole list, in order.
 
     An entry's sort key holds from its version up to the entry's next one, so it is repeated for
     the versions between; no rows are paired. The result is as large as all lists together."""
     slot = F.floor(F.col("version") / 100)
     last = versions.groupBy("catalog_id").agg(F.max("version").alias("_versions"))
-    spans = scan_within(moved.join(versions, ["catalog_id", "exported_at"]), ENTRY, ["version"],
+    spans = scan_within(writes.join(versions, ["catalog_id", "exported_at"]), ENTRY, ["version"],
                         following=("version", "_next"), slot=slot)
     held = F.sequence("version", F.coalesce(F.col("_next") - 1, "_versions"))
     listed = (spans.where("list_order IS NOT NULL").join(last, "catalog_id")
@@ -72,21 +64,17 @@ def placement_periods(lists: DataFrame, versions: DataFrame) -> DataFrame:
     """Unbroken periods of each entry at one position: ``(catalog_id, entry_id, pos, valid_from,
     valid_to)``; the end is excluded, and null while the period lasts."""
     slot = F.floor(F.col("version") / 100)
-    here = F.struct("version", "pos")
-    near = scan_within(lists, ENTRY, ["version"], previous=(here, "_before", None),
-                       following=(here, "_after"), slot=slot)
-    goes_on = lambda other, step: F.coalesce(
-        (F.col(f"{other}.version") == F.col("version") + step)
-        & (F.col(f"{other}.pos") == F.col("pos")), F.lit(False))
-    # Only the first and the last version of each period are left, in turn.
-    edges = near.select(*ENTRY, "pos", "version", (~goes_on("_before", -1)).alias("_starts"),
-                        (~goes_on("_after", 1)).alias("_ends")).where("_starts OR _ends")
-    closed = scan_within(edges, ENTRY, ["version"], following=("version", "_last"), slot=slot)
-    until = F.when(F.col("_ends"), F.col("version")).otherwise(F.col("_last")) + 1
+    place = [*ENTRY, "pos"]
+    # Each version opens its places and closes those of the version before. Where an entry stays,
+    # the two cancel out; what is left are the edges of periods, in turn a start and an end.
+    both = F.expr("stack(2, version, 1, version + 1, -1) AS (version, _edge)")
+    edges = (lists.select(*place, both).groupBy(*place, "version")
+             .agg(F.sum("_edge").alias("_edge")).where("_edge <> 0"))
+    closed = scan_within(edges, place, ["version"], following=("version", "_until"), slot=slot)
     start, end = (versions.select("catalog_id", F.col("version").alias(number),
                                   F.col("exported_at").alias(moment))
                   for number, moment in (("version", "valid_from"), ("_until", "valid_to")))
-    return (closed.where("_starts").withColumn("_until", until)
+    return (closed.where("_edge > 0")
             .join(start, ["catalog_id", "version"])
             .join(end, ["catalog_id", "_until"], "left")
             .select(*ENTRY, "pos", "valid_from", "valid_to"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.clicks import counting_clicks, distinct_events
 from vitrine.operators.placements import (
+    entry_writes,
     list_versions,
     loaded_versions,
-    moves,
     placement_periods,
     version_lists,
 )
@@ -49,9 +49,9 @@ clicked AS (SELECT DISTINCT session_id, pos FROM tab_clicks)"""
 def placement_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The periods during which each project stood at each tab position. A period goes on through
     changes that leave the position as it was, and ends when neighbours shift it."""
-    moved = moves(read_table(spark, base_dir, "project_changes"))
-    versions = list_versions(moved)
-    return placement_periods(version_lists(moved, versions), versions)
+    writes = entry_writes(read_table(spark, base_dir, "project_changes"))
+    versions = list_versions(writes)
+    return placement_periods(version_lists(writes, versions), versions)
 
 
 PLACEMENT_HISTORY_SQL = f"""{LISTS_SQL},
@@ -68,11 +68,11 @@ def attributed_clicks(visits: DataFrame, clicks: DataFrame, changes: DataFrame)
 
     Visits find their version first, so a busy session's clicks meet one visit row and then the
     entries by key; the join of clicks and entries is on (site, version, position)."""
-    moved = moves(changes)
-    versions = list_versions(moved)
+    writes = entry_writes(changes)
+    versions = list_versions(writes)
     loads = loaded_versions(visits, versions)
     return (distinct_events(counting_clicks(clicks)).join(loads, "session_id")
-            .join(version_lists(moved, versions), ["catalog_id", "version", "pos"], "left")
+            .join(version_lists(writes, versions), ["catalog_id", "version", "pos"], "left")
             .select("event_id", "session_id", "ts", "pos", "catalog_id", "entry_id"))
 
 
@@ -97,15 +97,15 @@ def placed_counts(visits: DataFrame, clicks: DataFrame, changes: DataFrame,
     Visits are counted by the version they loaded and clicks by version and position; only these
     counts meet the entries of a version, so no row stands for one visit and one entry."""
     period = period or {}
-    moved = moves(changes)
-    versions = list_versions(moved)
+    writes = entry_writes(changes)
+    versions = list_versions(writes)
     loads = loaded_versions(visits, versions).where("version IS NOT NULL").withColumns(period)
     version = ["catalog_id", "version", *period]
     shown = loads.groupBy(*version).agg(F.count("*").alias("_shown"))
     clicked = (counting_clicks(clicks).select("session_id", "pos").distinct()
                .join(loads.select("session_id", *version), "session_id")
                .groupBy(*version, "pos").agg(F.count("*").alias("_clicked")))
-    return (version_lists(moved, versions).join(shown, ["catalog_id", "version"])
+    return (version_lists(writes, versions).join(shown, ["catalog_id", "version"])
             .join(clicked, [*version, "pos"], "left")
             .groupBy("catalog_id", "entry_id", "pos", *period)
             .agg(F.sum("_shown").alias("shown_visits"),

@@ -1,9 +1,11 @@
-"""A stored table of every session's current selection, merged batch by batch.
+"""Stored tables kept up to date by merging each new batch: every session's current selection, and
+every site's current project listing.
 
 Each batch of clicks is reduced to its sessions' newest counting clicks and merged into the
 stored table: a session's row is replaced only when the batch's click is newer (by ts, then
 event id), unseen sessions are inserted, and all other rows stay. Merging is idempotent and
-order-free, so any split of the log into batches ends in the same table.
+order-free, so any split of the log into batches ends in the same table. The listing works the
+same way; it also keeps withdrawn entries, so that a late row can't bring one back.
 
 Every merge writes a new version of the table (``<table_dir>/version=<n>``) rather than
 rewriting the one it reads, which also cuts the lineage between batches. ``merge_stream``
@@ -13,17 +15,21 @@ does the same for every micro-batch of a click stream.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.clicks import latest_clicks
+from vitrine.operators.placements import newest_writes
 from vitrine.sources.outputs import finished
 
 SELECTION_TABLE_SCHEMA = ("session_id BIGINT, selected_pos INT, last_ts TIMESTAMP, "
                           "last_event_id BIGINT")
 
+LISTING_TABLE_SCHEMA = ("catalog_id STRING, entry_id BIGINT, list_order INT, exported_at TIMESTAMP, "
+                        "change_id BIGINT")
+
 
 def merge_selection(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored selection table after merging one batch of raw clicks into it.
@@ -50,23 +56,37 @@ def version_path(table_dir: str, version: int) -> str:
     return f"{table_dir}/version={version}"
 
 
-def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+def merge_listing(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored listing after merging one batch of catalog changes into it: each entry's newest
+    write, withdrawals included."""
+    return newest_writes(stored.unionByName(batch))
+
+
+def current_listing(stored: DataFrame) -> DataFrame:
+    """The entries that are listed now."""
+    return stored.where("list_order IS NOT NULL")
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int,
+                 schema: str = SELECTION_TABLE_SCHEMA) -> DataFrame:
     """Version ``version`` of the stored table; version 0 is the empty table."""
     if version == 0:
-        return spark.createDataFrame([], SELECTION_TABLE_SCHEMA)
-    return spark.read.schema(SELECTION_TABLE_SCHEMA).parquet(version_path(table_dir, version))
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(table_dir, version))
 
 
 def apply_batches(spark: SparkSession, batches: Iterable[DataFrame], table_dir: str,
-                  start_version: int = 0) -> DataFrame:
+                  start_version: int = 0,
+                  merge: Callable[[DataFrame, DataFrame], DataFrame] = merge_selection,
+                  schema: str = SELECTION_TABLE_SCHEMA) -> DataFrame:
     """Merge each batch in turn into the table, starting from ``start_version``; returns
     the final version. Each step reads only the previous version and its batch."""
     version = start_version
     for batch in batches:
-        merged = merge_selection(read_version(spark, table_dir, version), batch)
+        merged = merge(read_version(spark, table_dir, version, schema), batch)
         version += 1
         merged.write.mode("errorifexists").parquet(version_path(table_dir, version))
-    return read_version(spark, table_dir, version)
+    return read_version(spark, table_dir, version, schema)
 
 
 def stored_selection(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
