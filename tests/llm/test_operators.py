@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -173,8 +175,32 @@ def test_scores_are_finite_if_no_text_learns(spark):
     assert (row.n_known, row.train_tokens) == (0, 0) and np.isfinite(row.score)
 
 
-def test_earlier_occurrences():
-    assert ppm.occurrences(np.array([5, -1, 5, 5, -1, 2])).tolist() == [0, 0, 1, 2, 1, 0]
+def test_earlier_uses_weigh_in_byte_by_byte():
+    texts = ["abcabcabcabc" * 9, "", "abcabcabcabc", "xyz", "abcabcabcabc"]
+    table = pa.table({"text": texts, "learns": [True, False, True, False, True]})
+    found, learns, number = ppm.marked_grams(table)
+    grams, n, _ = ppm.dealt_grams(found, learns, 7)
+    counts = Counter(found[learns > 0].tolist())
+    assert sorted(grams) == sorted(set(found.tolist())) and n.tolist() == [counts[g] for g in grams.tolist()]
+    chances = np.linspace(0.1, 0.9, len(grams)).astype(np.float32)
+    chance = dict(zip(grams.tolist(), chances.tolist(), strict=True))
+    contexts = np.unique(grams >> ppm.BYTE, return_inverse=True)[1]
+    scores = ppm.adapted(ppm.Finder(grams)(found), number, contexts, chances, len(texts))
+    for text, score in zip(texts, scores, strict=True):
+        seen, want = Counter(), 0.0
+        for gram in ppm.byte_grams(text).tolist():
+            want += np.log10((seen[gram] + ppm.HISTORY * chance[gram])
+                             / (seen["before", gram >> 8] + ppm.HISTORY))
+            seen.update([gram, ("before", gram >> 8)])
+        assert score == pytest.approx(want)
+
+
+def test_numbers_are_found_where_hashes_meet():
+    table = np.random.default_rng(1).permutation(1 << 16).astype(np.uint64) << np.uint64(40)
+    wanted = np.random.default_rng(2).permutation(table)
+    assert (table[ppm.Finder(table)(wanted)] == wanted).all()
+    assert len(ppm.Finder(table[:0])(table[:0])) == 0
+    assert (ppm.restore(ppm.shrink(table), len(table)) == table).all()
 
 
 @pytest.mark.parametrize("length", [2, 5])

@@ -38,10 +38,13 @@ from vitrine.session import checkpoint_root
 ORDER = 6
 #: Every part of the model has the contexts up to this length: at most 2 ** 24 counts.
 SHARED = 2
-#: Parts of the model. The last SHARED + 1 bytes of a context decide where it belongs.
-PARTS = 512
 #: Bytes of text that are scored together.
 TEXT_BLOCK = 8_000_000
+#: Bytes of text whose grams are held in memory at once, where that is possible.
+TEXT_PIECE = 2_000_000
+#: Parts of the model for up to PARTS_FOR bytes of text; four times the text has twice the parts, as
+#: blocks grow in number too. The last SHARED + 1 bytes of a context decide where it belongs.
+PARTS, PARTS_FOR = 512, 1 << 30
 #: How often the corpus counts as having shown a context, against its earlier uses in a text.
 HISTORY = 20
 #: Words in the broadcast table, at most.
@@ -191,8 +194,8 @@ def short_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << 8 * (SHARED + 1), np.int64)
         for batch in batches:
-            found, n = np.unique(grams_of(t.texts_of(batch)) & np.uint64(len(totals) - 1),
-                                 return_counts=True)
+            found, n = np.unique((grams_of(t.texts_of(batch)) & np.uint64(len(totals) - 1))
+                                 .astype(np.uint32), return_counts=True)
             totals[found.astype(np.int64)] += n
         found = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])],
@@ -205,18 +208,72 @@ def short_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([n] * (SHARED + 1)))
 
 
-def dealt_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ``byte_grams`` of ``texts(text, learns)`` by part of the model, how often the
-    texts with ``learns`` have each, and where the second and later parts start. The order of the
-    texts does not matter. What both kinds of text hold stands there twice."""
-    learns = texts.column("learns")
-    found, n = np.unique(grams_of(t.texts_of(texts.filter(learns))), return_counts=True)
-    others = np.unique(grams_of(t.texts_of(texts.filter(pc.invert(learns)))))
-    found, n = np.append(found, others), np.append(n, np.zeros(len(others), np.int64))
+def dealt_grams(found: np.ndarray, learns: np.ndarray,
+                parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ones of the ``byte_grams`` ``found`` by part of the model, how many of each
+    ``learns`` marks, and where the second and later parts start. Their order does not matter."""
+    # Sorted by their last bytes, neighbours are alike and compress well. The lowest byte is free.
+    marked = np.sort(found.byteswap() | learns)
+    first = starts(marked >> BYTE)
+    n = sums(marked & np.uint64(1), first).astype(np.uint64)
+    found = (marked[first] >> BYTE << BYTE).byteswap()
     end = (found >> BYTE) & np.uint64((1 << 8 * (SHARED + 1)) - 1)
-    part = (end * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(PARTS)
-    order = np.argsort(part.astype(np.int16), kind="stable")
-    return found[order], n[order].astype(np.uint64), np.searchsorted(part[order], np.arange(1, PARTS))
+    part = (end * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part.astype(np.uint16 if parts <= 1 << 16 else np.uint32), kind="stable")
+    return found[order], n[order], np.searchsorted(part[order], np.arange(1, parts))
+
+
+def marked_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``byte_grams`` of all ``texts(text, learns)`` in a row, whether their text learns, and the
+    number of their text."""
+    grams = [byte_grams(text) for text in t.texts_of(texts)]
+    sizes = [len(found) for found in grams]
+    learns = texts.column("learns").to_numpy().astype(np.uint8)
+    return (np.concatenate([np.zeros(0, np.uint64), *grams]), np.repeat(learns, sizes),
+            np.repeat(np.arange(len(grams), dtype=np.uint32), sizes))
+
+
+def in_pieces(texts: pa.Table) -> Iterator[pa.Table]:
+    """``texts`` in order, a few at a time: up to TEXT_PIECE bytes, or one text."""
+    ends = np.cumsum(pc.binary_length(texts.column("text")).to_numpy())
+    cuts = np.flatnonzero(np.diff(ends // TEXT_PIECE)) + 1
+    for low, high in zip([0, *cuts], [*cuts, len(texts)]):
+        yield texts.slice(low, high - low)
+
+
+class Finder:
+    """Finds where ``table``, a row of distinct numbers, holds numbers that are all in it.
+
+    Numbers are looked up by a hash; those that lost their place to another one, by the next hash.
+    On random numbers this takes a tenth of the time of a binary search."""
+
+    def __init__(self, table: np.ndarray) -> None:
+        self.table, self.slots = table, []
+        self.shift = np.uint64(64 - max(1, 2 * len(table)).bit_length())
+        free = np.arange(len(table), dtype=np.int32)
+        for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9):
+            slots = np.zeros(1 << int(64 - self.shift), np.int32)
+            at = self.hashes(table[free], factor)
+            slots[at] = free
+            free = free[slots[at] != free]
+            self.slots.append((factor, slots))
+
+    def hashes(self, numbers: np.ndarray, factor: int) -> np.ndarray:
+        return ((numbers * np.uint64(factor)) >> self.shift).view(np.int64)
+
+    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(wanted), np.int32)
+        left = np.arange(len(wanted)) if len(wanted) else []
+        for factor, slots in self.slots:
+            if len(left):
+                numbers = wanted[left] if len(left) < len(wanted) else wanted
+                at = slots[self.hashes(numbers, factor)]
+                found[left] = at
+                left = left[self.table[at] != numbers]
+        if len(left):
+            order = np.argsort(self.table)
+            found[left] = order[np.searchsorted(self.table, wanted[left], sorter=order)]
+        return found
 
 
 def shrink(values: np.ndarray) -> bytes:
@@ -231,16 +288,16 @@ def restore(packed: bytes, size: int) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(8, size).T.copy().view(np.uint64).reshape(size)
 
 
-def byte_chances(placed: DataFrame) -> DataFrame:
-    """``(block, part, chances)``: the chances of the ``dealt_grams`` of each block of
+def byte_chances(placed: DataFrame, parts: int) -> DataFrame:
+    """``(block, part, size, chances)``: the chances of the ``dealt_grams`` of each block of
     ``placed(block, text, learns)``."""
     shared = placed.sparkSession.sparkContext.broadcast(short_grams(placed))
 
     def count(texts: pa.Table) -> pa.Table:
-        found, n, cuts = dealt_grams(texts)
+        found, n, cuts = dealt_grams(*marked_grams(texts)[:2], parts)
         pieces = [[shrink(x) for x in np.split(values, cuts)] for values in (found, n)]
-        return pa.table({"part": pa.array(range(PARTS), pa.int32()),
-                         "block": pa.array([texts.column("block")[0].as_py()] * PARTS, pa.int64()),
+        return pa.table({"part": pa.array(range(parts), pa.int32()),
+                         "block": pa.array([texts.column("block")[0].as_py()] * parts, pa.int64()),
                          "size": pa.array(np.diff([0, *cuts, len(found)]), pa.int64()),
                          "grams": pa.array(pieces[0], pa.binary()),
                          "n": pa.array(pieces[1], pa.binary())})
@@ -260,12 +317,15 @@ def byte_chances(placed: DataFrame) -> DataFrame:
             np.concatenate([short, *[n[learnt]] * (ORDER - SHARED)]))
         chances = (10 ** model.log10(found)).astype(np.float32)
         return pa.table({"block": rows.column("block"), "part": rows.column("part"),
-                         "chances": pa.array([chances[np.searchsorted(found, x)].tobytes()
-                                              for x in grams], pa.binary())})
+                         "size": rows.column("size"),
+                         "chances": pa.array([
+                             pa.compress(chances[np.searchsorted(found, x)].tobytes(), "zstd", asbytes=True)
+                             for x in grams], pa.binary())})
 
     return (placed.groupBy("block").applyInArrow(
         count, "part int, block long, size long, grams binary, n binary")
-            .groupBy("part").applyInArrow(predict, "block long, part int, chances binary"))
+            .groupBy("part").applyInArrow(
+                predict, "block long, part int, size long, chances binary"))
 
 
 def frequent_words(counts: DataFrame) -> DataFrame:
@@ -282,19 +342,27 @@ def frequent_words(counts: DataFrame) -> DataFrame:
     return counts.where(level >= F.lit(float(lowest)))
 
 
-def occurrences(found: np.ndarray) -> np.ndarray:
-    """For each item, how many equal ones stand before it."""
-    order = np.argsort(found, kind="stable")
-    first = starts(found[order])
-    earlier = np.empty_like(order)
-    earlier[order] = np.arange(len(found)) - np.repeat(first, np.diff(np.append(first, len(found))))
-    return earlier
-
-
-def adapted(recent: np.ndarray, chances: np.ndarray) -> float:
-    """The log10 probability of a text from its ``byte_grams`` and their chances."""
-    return float(np.log10((occurrences(recent) + HISTORY * chances.astype(float))
-                          / (occurrences(recent >> BYTE) + HISTORY)).sum())
+def adapted(gram: np.ndarray, text: np.ndarray, contexts: np.ndarray, chances: np.ndarray,
+            texts: int) -> np.ndarray:
+    """The log10 probability of each of ``texts`` texts. For every byte of them, ``gram`` is the number
+    of its gram and ``text`` that of its text; ``contexts`` and ``chances`` belong to the grams.
+
+    What a byte costs depends on how often its context, alone and with the byte, stood earlier in the
+    text. Only sums matter, so both are counted in order of size instead of in order of the text."""
+    half, low = np.uint64(32), np.uint64((1 << 32) - 1)
+    result = np.zeros(texts)
+    for sign, group in ((1, gram), (-1, contexts[gram])):
+        keys = np.sort((group.astype(np.uint64) << half) | text)
+        first = starts(keys)
+        uses = np.diff(np.append(first, len(keys)))
+        if sign > 0:
+            earlier = np.arange(len(keys)) - np.repeat(first, uses)
+            whole = HISTORY * np.repeat(chances[(keys[first] >> half).view(np.int64)], uses)
+            costs = sums(np.log10(earlier + whole), first)
+        else:
+            costs = np.log10(np.arange(uses.max(initial=0)) + HISTORY).cumsum()[uses - 1]
+        result += sign * np.bincount((keys[first] & low).view(np.int64), costs, texts)
+    return result
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -325,32 +393,36 @@ def score(docs: DataFrame) -> DataFrame:
                                 "base double, score double, rare array<binary>, times array<long>")
 
     def add_up(texts: pa.Table, model: pa.Table) -> pa.Table:
-        place, values = table.value
-        grams, _, _ = dealt_grams(texts)
-        chances = np.frombuffer(b"".join(model.sort_by("part").column("chances").to_pylist()),
-                                np.float32)
-        order = np.argsort(grams)
-        grams, chances = grams[order], chances[order]
-        rows = []
-        for doc_id, learns, text in zip(texts.column("doc_id").to_pylist(),
-                                        texts.column("learns").to_pylist(), t.texts_of(texts),
-                                        strict=True):
+        word_place, values = table.value
+        grams = dealt_grams(*marked_grams(texts)[:2], parts)[0]
+        model = model.sort_by("part")
+        chances = np.frombuffer(b"".join(
+            pa.decompress(x, 4 * size, "zstd", asbytes=True) for x, size in zip(
+                model.column("chances").to_pylist(), model.column("size").to_pylist(), strict=True)),
+            np.float32)
+        contexts = np.unique(grams >> BYTE, return_inverse=True)[1]
+        place_of, scores, rows = Finder(grams), [], []
+        for few in in_pieces(texts):
+            recent, _, number = marked_grams(few)
+            scores += adapted(place_of(recent), number, contexts, chances, len(few)).tolist()
+        for doc_id, learns, text, result in zip(
+                texts.column("doc_id").to_pylist(), texts.column("learns").to_pylist(),
+                t.texts_of(texts), scores, strict=True):
             found = t.lower_words(text)
-            at = np.fromiter(map(place.get, found, repeat(-1)), np.int64, len(found))
+            at = np.fromiter(map(word_place.get, found, repeat(-1)), np.int64, len(found))
             rare = Counter(found[k] for k in np.flatnonzero(at < 0))
             known, base = end + values[at[at >= 0]].sum(axis=0)
-            recent = byte_grams(text)
-            rows.append((doc_id, learns, len(found) + 1, known, base,
-                         adapted(recent, chances[np.searchsorted(grams, recent)]),
+            rows.append((doc_id, learns, len(found) + 1, known, base, result,
                          list(rare), list(rare.values())))
         columns = zip(*rows) if rows else [[]] * len(schema)
         return pa.table([pa.array(column, field.type) for column, field in
                          zip(columns, to_arrow_schema(schema), strict=True)], schema.names)
 
     blocks = -(-(size or 1) // TEXT_BLOCK)
+    parts = math.ceil(PARTS * max(1, (size or 1) / PARTS_FOR) ** 0.5)
     placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     # Written once: the row numbers must not change between the two uses below.
-    texts = (placed.groupBy("block").cogroup(byte_chances(placed).groupBy("block"))
+    texts = (placed.groupBy("block").cogroup(byte_chances(placed, parts).groupBy("block"))
              .applyInArrow(add_up, schema)
              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     rest = (texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
