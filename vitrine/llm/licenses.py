@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm import text as t
 
-#: Licence sentences in normalised form, by identifier. {v} stands for a version number.
+#: Licence sentences in normalised form, by identifier. {v} stands for a version number, {name} for
+#: the name of someone, up to NAME_WORDS words.
 SENTENCES = {
     "mit-grant": "permission is hereby granted, free of charge, to any person obtaining a copy of"
                  " this software and associated documentation files (the software), to deal in the"
@@ -31,7 +32,7 @@ SENTENCES = {
                  " and this permission notice appear in all copies",
     "bsd-grant": "redistribution and use in source and binary forms, with or without modification,"
                  " are permitted provided that the following conditions are met",
-    "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may"
+    "bsd-endorse": "neither the name of {name} nor the names of its contributors may"
                    " be used to endorse or promote products derived from this software without"
                    " specific prior written permission",
     "mit-name": "released under the mit license",
@@ -40,10 +41,6 @@ SENTENCES = {
     "apache-name-2": "licensed under the apache license, version {v} (the license)",
     "apache-comply": "you may not use this file except in compliance with the license",
     "gpl-name": "this work is licensed under the gnu general public license, version {v}",
-    "gpl-terms": "this program is free software: you can redistribute it and/or modify it under the"
-                 " terms of the gnu general public license as published by the free software"
-                 " foundation, either version {v} of the license, or (at your option) any later"
-                 " version",
     "lgpl-name": "this work is licensed under the gnu lesser general public license, version {v}",
     "agpl-name": "this work is licensed under the gnu affero general public license, version {v}",
     "mpl-terms": "this source code form is subject to the terms of the mozilla public license,"
@@ -53,7 +50,21 @@ SENTENCES = {
     "cc-by": "licensed under cc by {v}",
     "cc-zero": "licensed under cc0 {v}",
     "unlicense": "this is free and unencumbered software released into the public domain",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose, including"
+                  " commercial applications, and to alter it and redistribute it freely, subject to"
+                  " the following restrictions",
+    "boost-grant": "permission is hereby granted, free of charge, to any person or organization"
+                   " obtaining a copy of the software and accompanying documentation covered by this"
+                   " license",
 }
+#: The GNU licences, whose file headers differ in their name and in what they call the work.
+GNU = {"GPL": "general", "LGPL": "lesser general", "AGPL": "affero general"}
+SENTENCES |= {
+    f"{licence} {work}": f"this {work} is free software: you can redistribute it and/or modify it under"
+                         f" the terms of the gnu {called} public license as published by the free"
+                         " software foundation, either version {v} of the license, or (at your option)"
+                         " any later version"
+    for licence, called in GNU.items() for work in ("program", "library", "file")}
 #: Licences by the sentences that make them, in order; the first rule that fits is taken.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
@@ -66,7 +77,8 @@ RULES = [
     ("MIT", ["mit-name-2"]),
     ("Apache-{v}", ["apache-name"]),
     ("Apache-{v}", ["apache-name-2"]),
-    ("GPL-{v}-or-later", ["gpl-terms"]),
+    *((f"{licence}-{{v}}-or-later", [f"{licence} {work}"]) for licence in GNU
+      for work in ("program", "library", "file")),
     ("GPL-{v}", ["gpl-name"]),
     ("LGPL-{v}", ["lgpl-name"]),
     ("AGPL-{v}", ["agpl-name"]),
@@ -76,6 +88,8 @@ RULES = [
     ("CC-BY-{v}", ["cc-by"]),
     ("CC0-{v}", ["cc-zero"]),
     ("Unlicense", ["unlicense"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
 ]
 #: What licences are called, in a notice ("available under the ...") or as a line of its own.
 NAMES = {
@@ -97,8 +111,13 @@ NAMES = {
     "CC-BY-NC-{v}": ["cc by-nc {v}", "creative commons attribution-noncommercial {v}"],
     "CC-BY-SA-{v}": ["cc by-sa {v}", "creative commons attribution-sharealike {v}"],
     "CC-BY-{v}": ["cc by {v}", "creative commons attribution {v}"],
+    "CC-BY-NC-SA-{v}": ["cc by-nc-sa {v}", "creative commons attribution-noncommercial-sharealike {v}"],
     "CC0-{v}": ["cc0 {v}"],
     "Unlicense": ["unlicense"],
+    "Zlib": ["zlib license", "zlib/libpng license"],
+    "BSL-{v}": ["boost software license, version {v}", "boost software license {v}"],
+    "EPL-{v}": ["eclipse public license, version {v}", "eclipse public license {v}",
+                "eclipse public license v. {v}"],
 }
 #: Words that begin a notice, whatever leads up to them in the sentence.
 GRANTS = ("licensed", "released", "distributed", "available", "published")
@@ -117,6 +136,9 @@ ANCHORS = ("licens", "permission", "redistribution", "unencumbered", "under", "g
 AROUND = "\"'“”‘’`.,;:!?()[]<>#/*%-"
 WORD = re.compile(r"\S+")
 VERSION = re.compile(r"v?[0-9]+(\.[0-9]+)*")
+#: Stands after the version in the title of a whole licence text.
+DATE = re.compile(r",?[ \t]+([0-9]{1,2} )?[A-Z][a-z]{2,8} [0-9]{4}[ \t]*(\n|$)")
+NAME_WORDS = 12
 
 
 def normal(word: str) -> str:
@@ -128,13 +150,13 @@ def sentence_tree() -> dict:
     """The known sentences as a tree of words. The key None holds the identifier at an end."""
     tree: dict = {}
     notices = [(f"{licence} notice", f"{grant} under {the}{called}") for licence, names in NAMES.items()
-               for called in names for grant in GRANTS for the in ("", "the ", "the terms of the ")]
+               for called in names for grant in GRANTS for the in ("", "a ", "the ", "the terms of the ")]
     titles = [(f"{licence} title", the + called) for licence, names in NAMES.items()
               for called in names if "license" in called for the in ("", "the ")]
     for name, sentence in [*SENTENCES.items(), *notices, *titles]:
         node = tree
         for word in sentence.split(" "):
-            node = node.setdefault("{v}" if "{v}" in word else normal(word), {})
+            node = node.setdefault(word if word in ("{v}", "{name}") else normal(word), {})
         node.setdefault(None, name)
     return tree
 
@@ -168,11 +190,17 @@ def known_sentences(text: str) -> Iterator[tuple[str, str, int, int]]:
                     node = node[word]
                 elif "{v}" in node and VERSION.fullmatch(word):
                     node, version = node["{v}"], word.lstrip("v")
+                elif "{name}" in node:
+                    node = node["{name}"]
+                    k = next((j for j in range(k, min(k + NAME_WORDS, len(words)))
+                              if words[j][0] in node), len(words))
+                    continue
                 else:
                     break
                 k += 1
-                after = text[words[k - 1][2]:words[k][1]] if k < len(words) else "\n"
-                if None in node and (node[None] not in TITLES or "\n" in after):
+                end = words[k - 1][2]
+                after = text[end:words[k][1]] if k < len(words) else "\n"
+                if None in node and (node[None] not in TITLES or "\n" in after or DATE.match(text, end)):
                     found = node[None], version, words[i][1], words[k - 1][2], k
         if found:
             yield found[:4]
@@ -182,24 +210,35 @@ def known_sentences(text: str) -> Iterator[tuple[str, str, int, int]]:
 def match_rules(sentences: list[tuple[str, str, int, int]]) -> list[tuple]:
     """``(licence, sentences, start, end)`` for each rule that fits, by start. The sentences of
     a rule need not be neighbours."""
-    left, found = list(sentences), []
+    places: dict[str, list[int]] = {}
+    for i, sentence in enumerate(sentences):
+        places.setdefault(sentence[0], []).append(i)
+    found, taken = [], set()
     for licence, names in RULES:
-        while True:
-            used, at = [], 0
-            for name in names:
-                at = next((i + 1 for i in range(at, len(left)) if left[i][0] == name), 0)
-                if not at:
+        rows = [places.get(name, []) for name in names]
+        at, nexts = -1, [0] * len(names)
+        while all(rows):
+            used = []
+            for k, row in enumerate(rows):
+                # Places only move on, so all matches of a rule take one pass.
+                while nexts[k] < len(row) and (row[nexts[k]] in taken or used and row[nexts[k]] < at):
+                    nexts[k] += 1
+                if nexts[k] == len(row):
                     break
-                used.append(left[at - 1])
+                at = row[nexts[k]]
+                used.append(at)
             if len(used) < len(names):
                 break
-            version = next((v for _, v, _, _ in used if v), "")
-            found.append((licence.replace("{v}", version), names, used[0][2], used[-1][3]))
-            left = [sentence for sentence in left if sentence not in used]
-    for name, version, start, end in left:
+            taken.update(used)
+            version = next((sentences[i][1] for i in used if sentences[i][1]), "")
+            found.append((licence.replace("{v}", version), names, sentences[used[0]][2],
+                          sentences[used[-1]][3]))
+    stated = {rule[0] for rule in found}
+    for i, (name, version, start, end) in enumerate(sentences):
         licence = TITLES.get(name, "").replace("{v}", version)
-        if licence and all(licence != rule[0] for rule in found):
+        if i not in taken and licence and licence not in stated:
             found.append((licence, [name], start, end))
+            stated.add(licence)
     return sorted(found, key=lambda rule: rule[2])
 
 
