@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -261,6 +262,24 @@ def test_licences_in_comments_and_lines():
     ("MIT License\n\nReleased under the MIT License.", ["MIT"]),
     ("This project is not licensed under the MIT License", []),
     ("The MIT License is short.", []),
+    ("  This library is free software; you can redistribute it and/or\n modify it under the terms of the GNU"
+     " Lesser General Public\n License as published by the Free Software Foundation; either\n version 2.1 of the"
+     " License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU"
+     " Affero General Public License as published\n# by the Free Software Foundation, either version 3 of the"
+     " License, or\n# (at your option) any later version.", ["AGPL-3-or-later"]),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided"
+     " that the following conditions are met:\n3. Neither the name of the University nor the names of its"
+     " contributors may be used to endorse or promote products derived from this software without specific"
+     " prior written permission.", ["BSD-3-Clause"]),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright", ["GPL-3"]),
+    ("  Apache License\n  Version 2.0, January 2004\n  http", ["Apache-2.0"]),
+    ("Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications,"
+     " and to alter it and redistribute it\nfreely, subject to the following restrictions:", ["Zlib"]),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public"
+     " License v2.0", ["EPL-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
 ])
 def test_usual_licence_notices(text, wanted):
     found = licenses.match_rules(list(licenses.known_sentences(text)))
@@ -301,3 +320,42 @@ def test_pipeline_runs_on_odd_tables(spark, root):
 
     packed = corpus_pipeline.run(spark, f"{root}/odd")
     assert packed.count() > 0 and packed.where("length <= 0 OR ids IS NULL").count() == 0
+
+
+def test_very_many_matches_take_linear_time():
+    start = time.perf_counter()
+    text = "write to a.b@example.com or 10.0.0.1 now. " * 50_000
+    (base, found), = personal_data.find_spans([text], personal_data.Field([]))
+    assert len(base) == len(found) == 100_000
+    assert personal_data.hide(text, found) == "write to <email> or <ip> now. " * 50_000
+    notices = list(licenses.known_sentences("Released under the MIT License.\n" * 50_000))
+    assert len(licenses.match_rules(notices)) == 50_000
+    assert time.perf_counter() - start < 30
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    """Made-up documents with columns that stages use inside, and a folder with their labels."""
+    rows = [(i, f"the plain text number {i} tells of w{i} and x{i} by the sea " * 3 if i % 5 else "$$ ## " * 40)
+            for i in range(4000)] + [(5000, None), (5001, ""), (5002, "short text"), (1, "a repeated id")]
+    docs = spark.createDataFrame([(*row, "en", 7, 0.5, True) for row in rows],
+                                 "doc_id long, text string, lang string, n_words int, noisy double, kept boolean")
+    (docs.where("doc_id < 4000").selectExpr("doc_id", "int(doc_id % 5 > 0) AS quality", "0 AS toxic")
+     .write.parquet(f"{tmp_path}/labels.parquet"))
+    return docs, str(tmp_path)
+
+
+@pytest.mark.parametrize("stage", [quality.keep_good, resampling.keep_drawn, near_copies.keep_one_of_each,
+                                   personal_data.hide_personal_data])
+def test_stages_keep_good_rows_and_all_columns(spark, tables, stage):
+    docs, folder = tables
+    kept = stage(spark, docs, folder)
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert {row.n_words for row in rows} == {7} and {row.kept for row in rows} == {True}
+    ids = [row.doc_id for row in rows]
+    assert set(ids) >= {5000, 5001, 5002} and ids.count(1) == 2
+    assert sum(i % 5 > 0 for i in ids if i < 4000) >= 3100
+    if stage in (quality.keep_good, resampling.keep_drawn):
+        assert not any(i % 5 == 0 for i in ids if i < 4000)
+    assert stage(spark, docs.limit(0), folder).count() == 0

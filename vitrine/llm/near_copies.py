@@ -198,6 +198,9 @@ def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The rows of ``docs`` that stay, with their columns as they are. Runs of five words tell
-    edited texts from copies."""
+    edited texts from copies.
+
+    Texts without words are nobody's copies and stay. Ids are taken to be unique: rows that repeat
+    an id stay or go together. An empty table stays empty."""
     dropped = near_copies(docs, 5).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

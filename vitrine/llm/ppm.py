@@ -328,20 +328,6 @@ def byte_chances(placed: DataFrame, parts: int) -> DataFrame:
                 predict, "block long, part int, size long, chances binary"))
 
 
-def frequent_words(counts: DataFrame) -> DataFrame:
-    """The most frequent rows of ``counts(n, ...)``, at most FREQUENT: all from some frequency
-    on. A sort with a limit would send that many rows of every partition to the driver."""
-    level = F.floor(8 * F.log2("n"))
-    lowest, size = math.inf, 0
-    # At most 8 * 64 levels.
-    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
-        size += row["count"]
-        if size > FREQUENT:
-            break
-        lowest = row["level"]
-    return counts.where(level >= F.lit(float(lowest)))
-
-
 def adapted(gram: np.ndarray, text: np.ndarray, contexts: np.ndarray, chances: np.ndarray,
             texts: int) -> np.ndarray:
     """The log10 probability of each of ``texts`` texts. For every byte of them, ``gram`` is the number
@@ -384,7 +370,7 @@ def score(docs: DataFrame) -> DataFrame:
     smoothed = train_tokens + 0.1 * (distinct + 1)
     weighed = counts.select("word", "n", (F.col("learnt") > 0).cast("double").alias("known"),
                             F.log10((F.col("learnt") + 0.1) / smoothed).alias("base"))
-    top = frequent_words(weighed).select("word", "known", "base").toArrow()
+    top = t.most_frequent(weighed, FREQUENT).select("word", "known", "base").toArrow()
     table = spark.sparkContext.broadcast((
         {word: i for i, word in enumerate(top.column("word").to_pylist())},
         np.column_stack([top.column(name).to_numpy() for name in ("known", "base")])))

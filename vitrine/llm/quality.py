@@ -118,7 +118,7 @@ def steps(rule: str):
 
 
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
-                error: float = ERROR) -> DataFrame:
+                error: float = ERROR, base_failed: str = BASE_FAILED) -> DataFrame:
     """``(lang, symbols, repeated_lines, ...)``: for each language, the steps that a document
     may reach under each rule. The row with a null ``lang`` is for all other languages.
 
@@ -126,7 +126,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
     null is ignored. Without enough labels no cutoff passes, and the rules reject nothing."""
     spark = measured.sparkSession
     checkpoint_root(spark)
-    judged = (measured.where(f"NOT ({BASE_FAILED})")
+    judged = (measured.where(f"NOT ({base_failed})")
               .join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id")
               .select("lang", "quality", F.explode(F.create_map(
                   *[x for rule in RULES for x in (F.lit(rule), steps(rule))])).alias("rule", "step"))
@@ -149,7 +149,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
     return spark.createDataFrame(rows, "lang string, " + ", ".join(f"{r} int" for r in RULES))
 
 
-def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def judge(measured: DataFrame, cutoffs: DataFrame, base_failed: str = BASE_FAILED) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``."""
     rules = [row.asDict() for row in cutoffs.collect()]
     passes = F.lit(True)
@@ -159,7 +159,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
             if row["lang"] is not None:
                 limit = F.when(F.col("lang") == row["lang"], row[rule]).otherwise(limit)
         passes &= steps(rule) <= limit
-    return (measured.withColumn("base_failed", F.expr(BASE_FAILED))
+    return (measured.withColumn("base_failed", F.expr(base_failed))
             .withColumn("kept", ~F.col("base_failed") & passes))
 
 
@@ -182,9 +182,12 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns as they are."""
+    """The rows of ``docs`` that the rules keep, with their columns as they are.
+
+    The cutoffs alone decide: the base rule would reject every short text, good ones too. A null or
+    empty text breaks no rule and stays; repeated rows are judged alike; an empty table stays empty."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    cutoffs = fit_cutoffs(measure(docs), labels)
-    measured = docs.withColumn("_measures", measures("text"))
-    named = measured.select("*", *[F.col(f"_measures.{name}") for name in MEASURES])
-    return judge(named, cutoffs).where("kept").select(*docs.columns)
+    cutoffs = fit_cutoffs(measure(docs), labels, base_failed="false")
+    # Whole rows are carried along in one column, so no name of theirs can clash.
+    measured = docs.select(F.struct("*").alias("row"), "lang", measures("text").alias("m"))
+    return judge(measured.select("row", "lang", "m.*"), cutoffs, "false").where("kept").select("row.*")

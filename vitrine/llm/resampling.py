@@ -51,6 +51,9 @@ def labelled_sample(labels: DataFrame, size: int = LABELLED) -> DataFrame:
     """``(doc_id, wanted, tests)`` for at most ``size`` labelled documents, drawn by a hash of
     their id. Null labels count as unwanted. One row for each id."""
     drawn = F.xxhash64("doc_id", F.lit(SEED))
+    # About as many as needed pass the first draw, wherever they are; the sort takes the rest off.
+    share = min(1.0, 1.05 * size / max(1, labels.count()))
+    labels = labels.where(F.pmod(drawn, F.lit(1 << 30)) < int(share * (1 << 30)))
     wanted = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
     return (labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(wanted).alias("wanted"))
             .orderBy(drawn, "doc_id").limit(size)
@@ -162,7 +165,10 @@ def drawn_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_drawn(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The rows of ``docs`` that are drawn, with their columns as they are."""
+    """The rows of ``docs`` that are drawn, with their columns as they are.
+
+    A null or empty text weighs as much as one that resembles neither kind; rows that repeat an id
+    share their noise. An empty table gives an empty result."""
     selector, _ = fit_selector(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
     weigh = log_weight(docs, selector.log_ratio)
     return docs.where(weigh("text") + gumbel() >= selector.threshold)

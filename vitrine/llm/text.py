@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -84,3 +85,17 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, Any]],
 def empty_as_blank(df: DataFrame, *keep: str) -> DataFrame:
     """``keep`` and ``text`` alone, so that no other column can clash; a null text is empty."""
     return df.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows of ``counts(n, ...)`` with the highest ``n``, at most ``limit``: all from some
+    frequency on. A sort with a limit would send that many rows of every partition to one place."""
+    level = F.floor(8 * F.log2("n"))
+    lowest, size = math.inf, 0
+    # At most 8 * 64 levels.
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        size += row["count"]
+        if size > limit:
+            break
+        lowest = row["level"]
+    return counts.where(level >= F.lit(float(lowest)))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import text as t
+from vitrine.session import checkpoint_root
 
 #: Pre-tokens counted together; a block reports those that make up ``MIN_SHARE`` of it.
 BLOCK = 2_000_000
@@ -56,10 +57,11 @@ def frequent_pretokens(docs: DataFrame, entries: int = FREQUENT) -> list[str]:
                     size = 0
         yield report()
 
-    rows = (docs.select("text").mapInArrow(summarise, "pretoken string, n long")
-            .groupBy("pretoken").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "pretoken").limit(entries).select("pretoken").collect())
-    return [row[0] for row in rows]
+    checkpoint_root(docs.sparkSession)
+    # Small, and used twice: the texts are not counted again for it.
+    counts = (docs.select("text").mapInArrow(summarise, "pretoken string, n long")
+              .groupBy("pretoken").agg(F.sum("n").alias("n")).checkpoint())
+    return [row[0] for row in t.most_frequent(counts, entries).select("pretoken").collect()]
 
 
 class PretokenLengths:
