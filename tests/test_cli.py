@@ -9,7 +9,7 @@ from vitrine.jobs import JOBS
 
 
 def test_registry_names_every_job():
-    assert len(JOBS) == 43 and all(callable(j) for j in JOBS.values())
+    assert len(JOBS) == 52 and all(callable(j) for j in JOBS.values())
 
 
 def test_cli_writes_new_runs(spark, root, tmp_path):
