@@ -215,6 +215,13 @@ def test_near_copies_equal_brute_force(spark, length):
             for _ in range(rng.randint(0, 4)):
                 copy[rng.randrange(len(copy))] = f"v{rng.randrange(50)}"
             texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_copies.near_copies(docs, length).collect()}
+    assert found == plain_groups(texts, length)
+
+
+def plain_groups(texts, length):
+    """The smallest text that each one reaches, from all pairs."""
     sets = [set(near_copies.shingles(text, length).tolist()) for text in texts]
     group = list(range(len(texts)))
     for a in range(len(texts)):
@@ -222,9 +229,30 @@ def test_near_copies_equal_brute_force(spark, length):
             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return dict(enumerate(group))
+
+
+def test_links_that_the_leader_does_not_show(spark, monkeypatch):
+    """Texts of one template meet in one band, and its leader is similar to few of them."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    texts = []
+    for _ in range(25):
+        edited = [rng.choice("xyz") + word if rng.random() < 0.07 else word for word in base]
+        for _ in range(4):
+            copy = list(edited)
+            copy[rng.randrange(100)] = "v"
+            texts.append(" ".join(copy))
+    monkeypatch.setattr(near_copies, "BLOCK", 20)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.component_id for r in near_copies.near_copies(docs, length).collect()}
-    assert found == dict(enumerate(group))
+    band = docs.selectExpr("1 AS band", "2L AS key", "doc_id AS x", "100 AS nx", "0L AS y", "100 AS ny")
+    shown = near_copies.confirm(near_copies.pairs_of(band), docs, 2)
+    near_copies.checkpoint_root(spark)
+    more = near_copies.remaining_links(band, near_copies.connected_components(shown), docs, 2)
+    named = near_copies.connected_components(shown.union(more)).collect()
+    found = dict(enumerate(range(100))) | {row.node: row.component for row in named}
+    assert found == plain_groups(texts, 2)
+    assert 1 < len(set(found.values())) < 100 - shown.count()
 
 
 def test_edited_texts_are_no_copies_in_a_corpus(spark):

@@ -6,9 +6,10 @@ gives all coordinates. Documents that agree in a band of coordinates are candida
 full sets decide. Equal sets are merged before that, so copies cost nothing.
 
 Within a band, every member is first compared with one leader, which another band chooses anew.
-Texts that share bands, directly or through others, form a family. Where a family still holds
-several components after that, members of different components are compared with each other,
-block by block, so no link between candidates is missed; only the links found leave a task.
+That settles most bands: all members but the leader are in one component. Texts that share the
+other bands, directly or through others, form a family, in which members of different components
+are compared with each other, block by block. So no link between candidates is missed, and only
+the links found leave a task.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ SIMILARITY = 80
 SEED = 6
 #: Shingles whose coordinates are held in memory at once.
 CHUNK = 4096
-#: Members of a family that are compared within one task.
-BLOCK = 2000
+#: Members of a family, and their shingles, that a block holds; two blocks meet in one task.
+BLOCK, BLOCK_SHINGLES = 2000, 4_000_000
 
 
 class Circulant:
@@ -129,22 +130,26 @@ def links_across(members: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def remaining_links(shared: DataFrame, groups: DataFrame, docs: DataFrame,
+def remaining_links(grouped: DataFrame, groups: DataFrame, docs: DataFrame,
                     length: int) -> DataFrame:
-    """Links between different components of ``groups`` inside a family. ``shared(x, y)``: a
-    text and one that it shares a band with."""
-    families = connected_components(shared.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    placed = (families.withColumnRenamed("component", "family").join(groups, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    mixed = (placed.groupBy("family")
-             .agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                  F.max("component").alias("high"))
-             .where("low != high AND size > 2")
-             .select("family", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
-    members = placed.join(mixed, "family").checkpoint()
+    """Links between different components of ``groups`` inside a band that its leader didn't show.
+    ``grouped(band, key, x, nx, y, ny)``: each text in a band, with the leader ``y``."""
+    placed = (grouped.where("x != y").select("band", "key", "x", "nx")
+              .join(groups.withColumnRenamed("node", "x"), "x", "left")
+              .withColumn("component", F.coalesce("component", "x")))
+    # The leader met everyone, so a band is settled if all others are in one component.
+    unsettled = (placed.groupBy("band", "key")
+                 .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                      F.min("x").alias("first")).where("low != high")
+                 .select("band", "key", "first"))
+    members = placed.join(unsettled, ["band", "key"]).checkpoint()
+    families = connected_components(members.select(F.col("x").alias("a"), F.col("first").alias("b")))
+    members = (members.select(F.col("x").alias("id"), "nx", "component").distinct()
+               .join(families.toDF("id", "family"), "id"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("nx") / BLOCK_SHINGLES)).cast("int")
+    members = members.join(members.groupBy("family").agg(blocks.alias("blocks")), "family").checkpoint()
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (members.withColumnRenamed("node", "id")
-             .join(shingle_sets(docs, members.select(F.col("node").alias("doc_id")), length), "id")
+    dealt = (members.join(shingle_sets(docs, members.select(F.col("id").alias("doc_id")), length), "id")
              .withColumn("own", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
@@ -180,8 +185,7 @@ def near_copies(docs: DataFrame, length: int) -> DataFrame:
     links = confirm(pairs_of(grouped).checkpoint(), docs, length).checkpoint()
     groups = connected_components(links)
 
-    more = remaining_links(grouped.select("x", "y").where("x != y").distinct(), groups, docs,
-                           length)
+    more = remaining_links(grouped, groups, docs, length)
     groups = connected_components(links.union(more))
 
     named = texts.select("same", "x").join(groups.withColumnRenamed("node", "x"), "x", "left")
