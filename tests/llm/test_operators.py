@@ -343,6 +343,28 @@ def test_kth_highest_and_weights(spark):
     assert len(resampling.buckets("a b a")) == 5
 
 
+def test_few_telling_words_decide_in_long_texts(spark):
+    """Held-out documents: a few rare words make a text of 400 words unwanted."""
+    rng = random.Random(4)
+    rows, labels = [], []
+    for i in range(3000):
+        words = [f"w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(400)]
+        toxic = int(i % 8 == 0)
+        for at in rng.sample(range(400), 3 * toxic):
+            words[at] = rng.choice(["foul", "vile", "nasty"])
+        rows.append((i, " ".join(words)))
+        if i % 2 == 0:
+            labels.append((i, 1, toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    selector, weighed = resampling.fit_selector(
+        docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    kept = {r.doc_id for r in weighed.where(weighed.noisy >= selector.threshold).collect()}
+    unseen = range(1, 3000, 2)
+    assert sum(i in kept for i in unseen) > 0.99 * len(unseen)
+    foul = range(0, 3000, 8)
+    assert sum(i in kept for i in foul) < 0.05 * len(foul)
+
+
 def test_pipeline_runs_on_odd_tables(spark, root):
     import corpus_pipeline
 

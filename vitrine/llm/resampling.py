@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 from vitrine.llm import text as t
 from vitrine.session import checkpoint_root
 
-BUCKET_BITS = 16
-BUCKETS = 1 << BUCKET_BITS
+#: Words need many buckets, as a few of them can make a text unwanted; pairs need fewer.
+WORD_BITS, PAIR_BITS = 20, 16
+BUCKETS = (1 << WORD_BITS) + (1 << PAIR_BITS)
 #: Labelled documents used at most: three quarters for the model of wanted text, the rest to
 #: find how many documents to draw.
 LABELLED = 60_000
-#: Occurrences added to both counts of a bucket, so that rare words hardly count.
-PRIOR = 30
+#: Occurrences added to both counts of a bucket.
+PRIOR = 1
+#: Standard deviations by which a bucket's count in wanted text must differ from what all text
+#: leads to expect. Smaller differences are taken for chance, and would drown the telling words
+#: in long texts.
+DEVIATIONS = 5
 SEED = 20
 #: Unwanted documents that must be avoided for each wanted one that is lost.
 PRICE = 5
@@ -44,7 +49,9 @@ def buckets(text: str) -> np.ndarray:
     hashes = t.hash_words(t.words(text))
     pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(
         0xC2B2AE3D27D4EB4F)
-    return (np.concatenate([hashes, pairs]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return np.concatenate([hashes >> np.uint64(64 - WORD_BITS),
+                           (pairs >> np.uint64(64 - PAIR_BITS)) + np.uint64(1 << WORD_BITS)]
+                          ).astype(np.int64)
 
 
 def labelled_sample(labels: DataFrame, size: int = LABELLED) -> DataFrame:
@@ -61,7 +68,8 @@ def labelled_sample(labels: DataFrame, size: int = LABELLED) -> DataFrame:
 
 
 def fit_ratio(docs: DataFrame, sample: DataFrame) -> np.ndarray:
-    """Logarithm of how much likelier each bucket is in wanted text than in all text."""
+    """Logarithm of how much likelier each bucket is in wanted text than in all text; 0 where the
+    difference may be chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
@@ -81,8 +89,9 @@ def fit_ratio(docs: DataFrame, sample: DataFrame) -> np.ndarray:
     rows = (marked.mapInArrow(count, "b long, raw long, target long").groupBy("b")
             .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
     expected = rows["raw"] * (rows["target"].sum() / max(1, rows["raw"].sum()))
+    telling = (rows["target"] - expected).abs() > DEVIATIONS * np.sqrt(expected + 1)
     log_ratio = np.zeros(BUCKETS)
-    log_ratio[rows["b"]] = np.log((rows["target"] + PRIOR) / (expected + PRIOR))
+    log_ratio[rows["b"]] = np.where(telling, np.log((rows["target"] + PRIOR) / (expected + PRIOR)), 0)
     return log_ratio
 
 
@@ -146,7 +155,7 @@ def fit_selector(docs: DataFrame, labels: DataFrame) -> tuple[Selector, DataFram
     if not tests["wanted"].any():
         return Selector(log_ratio, float("-inf")), weighed
     gain = np.concatenate([[0], np.where(tests["wanted"], -PRICE, 1).cumsum()])
-    rejects = int(gain.argmax())
+    rejects = int(gain[:-1].argmax())  # never all of them
     if not rejects:
         return Selector(log_ratio, float("-inf")), weighed
     edge = (tests["log_weight"][rejects - 1] + tests["log_weight"][rejects]) / 2
