@@ -41,9 +41,6 @@ RISK = 0.02
 ERROR = 0.05
 #: Cutoffs are multiples of 1 / STEPS.
 STEPS = 200
-#: Languages with cutoffs of their own, at most. Those with too few good documents for the test,
-#: and all beyond this number, share theirs.
-STRATA = 200
 #: Bad documents that a rule must catch for each good one it loses.
 PRICE = 20
 
@@ -103,6 +100,11 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, risk: float, error: float)
     return chosen
 
 
+def least_labels(risk: float, error: float) -> int:
+    """Good documents that a language needs to have cutoffs of its own if no other one has."""
+    return math.ceil(math.log(error / (2 * len(RULES))) / math.log1p(-risk / len(RULES)))
+
+
 def large_enough(sizes: list[int], risk: float, error: float) -> int:
     """How many of the largest groups, with ``sizes`` good documents in falling order, can pass
     the test if each has cutoffs of its own and one more group has the others."""
@@ -133,13 +135,15 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
               .groupBy("lang", "rule", "step")
               .agg(F.count_if(F.col("quality") == 1).alias("good"),
                    F.count_if(F.col("quality") != 1).alias("bad")).checkpoint())
-    # Every document has a step under each rule, so one rule counts them.
+    # Every document has a step under each rule, so one rule counts them. Only languages that could
+    # pass the test beside the pooled ones are looked at: those with about a thousand good labels.
     sizes = (judged.where(F.col("rule") == next(iter(RULES))).where("lang IS NOT NULL")
              .groupBy("lang").agg(F.sum("good").alias("n"))
-             .orderBy(F.desc("n"), "lang").limit(STRATA).collect())
+             .where(F.col("n") >= least_labels(risk, error)).collect())
+    sizes.sort(key=lambda row: (-row["n"], row["lang"]))
     own = [row["lang"] for row in sizes[:large_enough([row["n"] for row in sizes], risk, error)]]
     pooled = judged.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")))
-    # At most (STRATA + 1) * rules * (STEPS + 1) rows, whatever the number of documents.
+    # Languages * rules * (STEPS + 1) rows at most, whatever the number of documents.
     counts = {(lang, rule): np.zeros((2, STEPS + 1), int) for lang in [*own, None] for rule in RULES}
     for row in pooled.groupBy("lang", "rule", "step").agg(
             F.sum("good").alias("good"), F.sum("bad").alias("bad")).toLocalIterator():
@@ -151,16 +155,14 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK,
 
 def judge(measured: DataFrame, cutoffs: DataFrame, base_failed: str = BASE_FAILED) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``."""
-    rules = [row.asDict() for row in cutoffs.collect()]
+    pooled = cutoffs.where("lang IS NULL").first()
+    # One row for each language that has cutoffs of its own.
+    own = F.broadcast(cutoffs.where("lang IS NOT NULL").select("lang", F.struct(*RULES).alias("own")))
     passes = F.lit(True)
     for rule in RULES:
-        limit = F.lit(next(row[rule] for row in rules if row["lang"] is None))
-        for row in rules:
-            if row["lang"] is not None:
-                limit = F.when(F.col("lang") == row["lang"], row[rule]).otherwise(limit)
-        passes &= steps(rule) <= limit
-    return (measured.withColumn("base_failed", F.expr(base_failed))
-            .withColumn("kept", ~F.col("base_failed") & passes))
+        passes &= steps(rule) <= F.coalesce(F.col("own")[rule], F.lit(pooled[rule]))
+    return (measured.join(own, "lang", "left").withColumn("base_failed", F.expr(base_failed))
+            .withColumn("kept", ~F.col("base_failed") & passes).drop("own"))
 
 
 def measure(docs: DataFrame) -> DataFrame:
