@@ -86,12 +86,17 @@ def fit_ratio(docs: DataFrame, sample: DataFrame) -> np.ndarray:
 
     marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left").select(
         "text", F.expr("wanted AND NOT tests").alias("learns"))
-    rows = (marked.mapInArrow(count, "b long, raw long, target long").groupBy("b")
-            .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    expected = rows["raw"] * (rows["target"].sum() / max(1, rows["raw"].sum()))
-    telling = (rows["target"] - expected).abs() > DEVIATIONS * np.sqrt(expected + 1)
+    counts = (marked.mapInArrow(count, "b long, raw long, target long").groupBy("b")
+              .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).checkpoint())
+    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
+    expected = F.col("raw") * ((target or 0) / (raw or 1))
+    # Only buckets that tell something leave the cluster.
+    rows = (counts.withColumn("expected", expected)
+            .where(F.abs(F.col("target") - F.col("expected")) > DEVIATIONS * F.sqrt(F.col("expected") + 1))
+            .select("b", F.log((F.col("target") + PRIOR) / (F.col("expected") + PRIOR)).alias("ratio"))
+            .toPandas())
     log_ratio = np.zeros(BUCKETS)
-    log_ratio[rows["b"]] = np.where(telling, np.log((rows["target"] + PRIOR) / (expected + PRIOR)), 0)
+    log_ratio[rows["b"]] = rows["ratio"]
     return log_ratio
 
 
