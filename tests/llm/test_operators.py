@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import (byte_bpe, licenses, near_copies, nearest, packing, personal_data, ppm,
                          quality, resampling, token_counts)
+from vitrine.llm.text import lower_words
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
@@ -196,6 +197,35 @@ def test_earlier_uses_weigh_in_byte_by_byte():
         assert score == pytest.approx(want)
 
 
+def test_each_gram_of_a_piece_is_looked_up_once():
+    texts = [f"abcabcabc {i % 9} abcabcabc" * (i % 3) for i in range(2 * ppm.PIECE_TEXTS + 5)]
+    table = pa.table({"text": texts, "learns": [True] * len(texts)})
+    grams = np.unique(ppm.marked_grams(table)[0])
+    finder, pieces = ppm.Finder(grams), list(ppm.in_pieces(table))
+    assert sum(map(len, pieces)) == len(texts) and max(map(len, pieces)) <= ppm.PIECE_TEXTS
+    for few in pieces:
+        lookups = []
+        place, text = ppm.places(few, lambda wanted: lookups.append(wanted) or finder(wanted))
+        found, _, number = ppm.marked_grams(few)
+        assert np.concatenate(lookups).tolist() == np.unique(found).tolist()
+        assert Counter(zip(grams[place].tolist(), text.tolist())) == Counter(
+            zip(found.tolist(), number.tolist()))
+
+
+def test_words_of_many_texts_are_scored_together():
+    texts = ["  The cat\x0bthe\u00a0cat CAT\n", "", " \t", "\u00c9t\u00e9 new\x1fword the new new\x1fword",
+             "cat"]
+    table, values = [b"the", b"cat"], np.array([[1.0, 0.5], [1.0, 0.25]])
+    n, total, rare, times = ppm.word_scores(pa.array(texts), pa.array(table), values)
+    for i, text in enumerate(texts):
+        words = lower_words(text)
+        assert n[i] == len(words)
+        assert total[i].tolist() == [sum(values[table.index(w), k] for w in words if w in table)
+                                     for k in (0, 1)]
+        assert dict(zip(rare[i].as_py(), times[i].as_py(), strict=True)) == Counter(
+            w for w in words if w not in table)
+
+
 def test_numbers_are_found_where_hashes_meet():
     table = np.random.default_rng(1).permutation(1 << 16).astype(np.uint64) << np.uint64(40)
     wanted = np.random.default_rng(2).permutation(table)

@@ -18,10 +18,8 @@ frequent words are looked up in a broadcast table; the others are joined.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +38,9 @@ ORDER = 6
 SHARED = 2
 #: Bytes of text that are scored together.
 TEXT_BLOCK = 8_000_000
-#: Bytes of text whose grams are held in memory at once, where that is possible.
-TEXT_PIECE = 2_000_000
+#: Texts, and bytes of them, whose grams are in memory at once, where that is possible. A gram has 7
+#: bytes; the number of its text takes the eighth.
+PIECE_TEXTS, PIECE_BYTES = 256, 2_000_000
 #: Parts of the model for up to PARTS_FOR bytes of text; four times the text has twice the parts, as
 #: blocks grow in number too. The last SHARED + 1 bytes of a context decide where it belongs.
 PARTS, PARTS_FOR = 512, 1 << 30
@@ -59,11 +58,10 @@ BYTE = np.uint64(8)
 def byte_grams(text: str) -> np.ndarray:
     """For every byte of the text and its end: the ORDER bytes before it and itself, as one
     number."""
-    buffer = np.frombuffer(EDGE * ORDER + text.encode() + EDGE, np.uint8)
-    recent = np.zeros(len(buffer) - ORDER, np.uint64)
-    for place in range(ORDER + 1):
-        recent <<= BYTE
-        recent |= buffer[place:place + len(recent)]
+    buffer = EDGE * 7 + text.encode() + EDGE
+    # Numbers of eight bytes that overlap: one starts at every byte.
+    recent = np.ndarray(len(buffer) - 7, ">u8", buffer, strides=1).astype(np.uint64)
+    recent &= np.uint64((1 << 8 * (ORDER + 1)) - 1)
     return recent
 
 
@@ -157,31 +155,26 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``(word, n, learnt)``: how often each lower-cased word occurs in all texts and in those
     with ``learns``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: tuple[Counter[bytes], Counter[bytes]] = (Counter(), Counter())
-        size = 0
-
-        def report() -> pa.RecordBatch:
-            found = [*counts[0].items(), *counts[1].items()]
-            learnt = [n for _, n in found[len(counts[0]):]]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([w for w, _ in found], pa.binary()),
-                 pa.array([n for _, n in found], pa.int64()),
-                 pa.array([0] * len(counts[0]) + learnt, pa.int64())],
-                names=["word", "n", "learnt"])
+    def report(words: list[pa.Array], learns: list[np.ndarray]) -> pa.RecordBatch:
+        coded = pa.concat_arrays(words).dictionary_encode()
+        codes, size = coded.indices.to_numpy(), len(coded.dictionary)
+        return pa.RecordBatch.from_arrays(
+            [coded.dictionary, pa.array(np.bincount(codes, minlength=size)),
+             pa.array(np.bincount(codes[np.concatenate(learns)], minlength=size))],
+            names=["word", "n", "learnt"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, learns, size = [], [], 0
         for batch in batches:
-            for text, learns in zip(t.texts_of(batch), batch.column("learns").to_pylist(),
-                                    strict=True):
-                found = t.lower_words(text)
-                counts[bool(learns)].update(found)
-                size += len(found)
-                if size >= BLOCK:
-                    yield report()
-                    counts[0].clear()
-                    counts[1].clear()
-                    size = 0
-        yield report()
+            found, text = t.all_lower_words(batch.column("text"))
+            words.append(found)
+            learns.append(batch.column("learns").to_numpy(zero_copy_only=False)[text])
+            size += len(found)
+            if size >= BLOCK:
+                yield report(words, learns)
+                words, learns, size = [], [], 0
+        if words:
+            yield report(words, learns)
 
     return (docs.select("text", "learns").mapInArrow(count, "word binary, n long, learnt long")
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt")))
@@ -213,9 +206,13 @@ def dealt_grams(found: np.ndarray, learns: np.ndarray,
     """The distinct ones of the ``byte_grams`` ``found`` by part of the model, how many of each
     ``learns`` marks, and where the second and later parts start. Their order does not matter."""
     # Sorted by their last bytes, neighbours are alike and compress well. The lowest byte is free.
-    marked = np.sort(found.byteswap() | learns)
+    marked = found.byteswap()
+    marked |= learns
+    marked.sort()
+    first = starts(marked)
+    times, marked = np.diff(np.append(first, len(marked))), marked[first]
     first = starts(marked >> BYTE)
-    n = sums(marked & np.uint64(1), first).astype(np.uint64)
+    n = sums(times * (marked & np.uint64(1)).view(np.int64), first).astype(np.uint64)
     found = (marked[first] >> BYTE << BYTE).byteswap()
     end = (found >> BYTE) & np.uint64((1 << 8 * (SHARED + 1)) - 1)
     part = (end * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
@@ -234,9 +231,11 @@ def marked_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def in_pieces(texts: pa.Table) -> Iterator[pa.Table]:
-    """``texts`` in order, a few at a time: up to TEXT_PIECE bytes, or one text."""
-    ends = np.cumsum(pc.binary_length(texts.column("text")).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // TEXT_PIECE)) + 1
+    """``texts`` in order, a few at a time: up to PIECE_TEXTS texts of about PIECE_BYTES bytes, or
+    one text."""
+    ends = np.cumsum(pc.binary_length(texts.column("text")).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // PIECE_BYTES)
+                          | np.diff(np.arange(len(ends)) // PIECE_TEXTS)) + 1
     for low, high in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts.slice(low, high - low)
 
@@ -244,36 +243,27 @@ def in_pieces(texts: pa.Table) -> Iterator[pa.Table]:
 class Finder:
     """Finds where ``table``, a row of distinct numbers, holds numbers that are all in it.
 
-    Numbers are looked up by a hash; those that lost their place to another one, by the next hash.
-    On random numbers this takes a tenth of the time of a binary search."""
+    Fastest if both are in order: then neighbours are found close to each other."""
 
     def __init__(self, table: np.ndarray) -> None:
-        self.table, self.slots = table, []
-        self.shift = np.uint64(64 - max(1, 2 * len(table)).bit_length())
-        free = np.arange(len(table), dtype=np.int32)
-        for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9):
-            slots = np.zeros(1 << int(64 - self.shift), np.int32)
-            at = self.hashes(table[free], factor)
-            slots[at] = free
-            free = free[slots[at] != free]
-            self.slots.append((factor, slots))
-
-    def hashes(self, numbers: np.ndarray, factor: int) -> np.ndarray:
-        return ((numbers * np.uint64(factor)) >> self.shift).view(np.int64)
+        self.order = np.argsort(table, kind="stable")
+        self.table = table[self.order]
 
     def __call__(self, wanted: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(wanted), np.int32)
-        left = np.arange(len(wanted)) if len(wanted) else []
-        for factor, slots in self.slots:
-            if len(left):
-                numbers = wanted[left] if len(left) < len(wanted) else wanted
-                at = slots[self.hashes(numbers, factor)]
-                found[left] = at
-                left = left[self.table[at] != numbers]
-        if len(left):
-            order = np.argsort(self.table)
-            found[left] = order[np.searchsorted(self.table, wanted[left], sorter=order)]
-        return found
+        return self.order[np.searchsorted(self.table, wanted)]
+
+
+def places(texts: pa.Table, place_of: Finder) -> tuple[np.ndarray, np.ndarray]:
+    """The place of every gram of up to PIECE_TEXTS ``texts``, and the number of its text. They are in
+    order of the grams, so that each gram is looked up once."""
+    recent, _, number = marked_grams(texts)
+    recent <<= BYTE
+    recent |= number
+    recent.sort()
+    text = (recent & np.uint64(PIECE_TEXTS - 1)).astype(np.uint32)
+    recent >>= BYTE
+    first = starts(recent)
+    return np.repeat(place_of(recent[first]), np.diff(np.append(first, len(recent)))), text
 
 
 def shrink(values: np.ndarray) -> bytes:
@@ -338,17 +328,40 @@ def adapted(gram: np.ndarray, text: np.ndarray, contexts: np.ndarray, chances: n
     half, low = np.uint64(32), np.uint64((1 << 32) - 1)
     result = np.zeros(texts)
     for sign, group in ((1, gram), (-1, contexts[gram])):
-        keys = np.sort((group.astype(np.uint64) << half) | text)
+        keys = group.astype(np.uint64)
+        keys <<= half
+        keys |= text
+        keys.sort()
         first = starts(keys)
-        uses = np.diff(np.append(first, len(keys)))
+        uses, keys = np.diff(np.append(first, len(keys))), keys[first]
         if sign > 0:
-            earlier = np.arange(len(keys)) - np.repeat(first, uses)
-            whole = HISTORY * np.repeat(chances[(keys[first] >> half).view(np.int64)], uses)
-            costs = sums(np.log10(earlier + whole), first)
+            whole = HISTORY * chances[(keys >> half).view(np.int64)].astype(float)
+            costs = np.log(whole)
+            again = np.flatnonzero(uses > 1)
+            times = uses[again]
+            first = np.cumsum(times) - times
+            earlier = np.arange(times.sum()) - np.repeat(first, times)
+            costs[again] = sums(np.log(earlier + np.repeat(whole[again], times)), first)
         else:
-            costs = np.log10(np.arange(uses.max(initial=0)) + HISTORY).cumsum()[uses - 1]
-        result += sign * np.bincount((keys[first] & low).view(np.int64), costs, texts)
-    return result
+            costs = np.log(np.arange(uses.max(initial=0)) + HISTORY).cumsum()[uses - 1]
+        result += sign * np.bincount((keys & low).view(np.int64), costs, texts)
+    return result / math.log(10)
+
+
+def word_scores(texts: pa.Array, table: pa.Array,
+                values: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+    """For each text: the number of its words, the sum of the rows of ``values`` that belong to its
+    words in ``table``, and its other distinct words with how often each occurs."""
+    words, text = t.all_lower_words(texts)
+    at = pc.index_in(words, value_set=table)
+    row, known = at.drop_null().to_numpy(), at.is_valid().to_numpy(zero_copy_only=False)
+    total = np.column_stack([np.bincount(text[known], column[row], len(texts)) for column in values.T])
+    others = words.filter(at.is_null()).dictionary_encode()
+    rare, times = np.unique(text[~known] << 32 | others.indices.to_numpy(), return_counts=True)
+    ends = pa.array(np.searchsorted(rare >> 32, np.arange(len(texts) + 1)), pa.int32())
+    return (np.bincount(text, minlength=len(texts)), total,
+            pa.ListArray.from_arrays(ends, others.dictionary.take(pa.array(rare & ((1 << 32) - 1)))),
+            pa.ListArray.from_arrays(ends, pa.array(times)))
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -372,36 +385,30 @@ def score(docs: DataFrame) -> DataFrame:
                             F.log10((F.col("learnt") + 0.1) / smoothed).alias("base"))
     top = t.most_frequent(weighed, FREQUENT).select("word", "known", "base").toArrow()
     table = spark.sparkContext.broadcast((
-        {word: i for i, word in enumerate(top.column("word").to_pylist())},
+        pa.array(top.column("word").to_pylist(), pa.binary()),
         np.column_stack([top.column(name).to_numpy() for name in ("known", "base")])))
     end = np.array([ends > 0, math.log10((ends + 0.1) / smoothed)])
     schema = StructType.fromDDL("doc_id long, learns boolean, n_tokens long, known double, "
                                 "base double, score double, rare array<binary>, times array<long>")
 
     def add_up(texts: pa.Table, model: pa.Table) -> pa.Table:
-        word_place, values = table.value
         grams = dealt_grams(*marked_grams(texts)[:2], parts)[0]
         model = model.sort_by("part")
         chances = np.frombuffer(b"".join(
             pa.decompress(x, 4 * size, "zstd", asbytes=True) for x, size in zip(
                 model.column("chances").to_pylist(), model.column("size").to_pylist(), strict=True)),
             np.float32)
+        order = np.argsort(grams)
+        grams, chances = grams[order], chances[order]
         contexts = np.unique(grams >> BYTE, return_inverse=True)[1]
-        place_of, scores, rows = Finder(grams), [], []
-        for few in in_pieces(texts):
-            recent, _, number = marked_grams(few)
-            scores += adapted(place_of(recent), number, contexts, chances, len(few)).tolist()
-        for doc_id, learns, text, result in zip(
-                texts.column("doc_id").to_pylist(), texts.column("learns").to_pylist(),
-                t.texts_of(texts), scores, strict=True):
-            found = t.lower_words(text)
-            at = np.fromiter(map(word_place.get, found, repeat(-1)), np.int64, len(found))
-            rare = Counter(found[k] for k in np.flatnonzero(at < 0))
-            known, base = end + values[at[at >= 0]].sum(axis=0)
-            rows.append((doc_id, learns, len(found) + 1, known, base, result,
-                         list(rare), list(rare.values())))
-        columns = zip(*rows) if rows else [[]] * len(schema)
-        return pa.table([pa.array(column, field.type) for column, field in
+        place_of = Finder(grams)
+        scores = [adapted(*places(few, place_of), contexts, chances, len(few))
+                  for few in in_pieces(texts)]
+        n, total, rare, times = word_scores(texts.column("text").combine_chunks(), *table.value)
+        known, base = (end + total).T
+        columns = (texts.column("doc_id"), texts.column("learns"), pa.array(n + 1), pa.array(known),
+                   pa.array(base), pa.array(np.concatenate(scores)), rare, times)
+        return pa.table([column.cast(field.type) for column, field in
                          zip(columns, to_arrow_schema(schema), strict=True)], schema.names)
 
     blocks = -(-(size or 1) // TEXT_BLOCK)

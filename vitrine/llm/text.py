@@ -8,6 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ def lower_words(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
+def all_lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ``lower_words`` of all texts in a row, and the number of each word's text."""
+    found = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    some = pc.not_equal(found.flatten(), "")
+    return (found.flatten().filter(some).cast(pa.binary()),
+            pc.list_parent_indices(found).filter(some).to_numpy())
+
+
 def hash_words(found: list[bytes]) -> np.ndarray:
     """64-bit hashes of words, equal in every worker."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
